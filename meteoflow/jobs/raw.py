@@ -77,7 +77,7 @@ DEDUPE_SNAPSHOTS_SQL = f"""
 SELECT location, region, country, lat, lon, "localtime", temperature_c, temperature_f,
        feelslike_c, feelslike_f, date, seq
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY "localtime", location ORDER BY seq) AS rn
+  SELECT *, row_number() OVER (PARTITION BY "localtime", location ORDER BY seq, landed_at, source_file) AS rn
   FROM ({SERVING_ROWS}) WHERE location IS NOT NULL AND "localtime" IS NOT NULL)
 WHERE rn = 1"""
 
@@ -88,11 +88,13 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DUPLICATE_KEYS_SQL = f"""
-SELECT "localtime", location, count(DISTINCT seq) AS polls, min(seq) AS min_seq, max(seq) AS max_seq,
+SELECT "localtime", location, count(*) AS polls, min(seq) AS min_seq, max(seq) AS max_seq,
        count(DISTINCT struct_pack(region, country, lat, lon, temperature_c, temperature_f,
                                   feelslike_c, feelslike_f)) > 1 AS conflicting
-FROM ({SERVING_ROWS}) WHERE location IS NOT NULL AND "localtime" IS NOT NULL
-GROUP BY "localtime", location HAVING count(DISTINCT seq) > 1"""
+FROM (SELECT DISTINCT ON ("localtime", location, seq) *
+      FROM ({SERVING_ROWS}) WHERE location IS NOT NULL AND "localtime" IS NOT NULL
+      ORDER BY "localtime", location, seq, landed_at, source_file)
+GROUP BY "localtime", location HAVING count(*) > 1"""
 
 
 def distinct_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,8 @@ def first_per_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FIRST_PER_DATE_SQL = """
-SELECT date, min(seq) AS first_seq, arg_min(location_localtime, seq) AS first_localtime
+SELECT date, min(seq) AS first_seq,
+       arg_min_null(location_localtime, (seq, landed_at, source_file)) AS first_localtime
 FROM raw_snapshots WHERE date IS NOT NULL GROUP BY date"""
 
 # The date that `filter_by_date` returns.
@@ -138,7 +141,7 @@ def day_night_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reports.day_night_temperature(tables.raw_snapshots(spark, folder))
 
 
-_POLLS = "(SELECT DISTINCT ON (seq) * FROM raw_snapshots ORDER BY seq)"
+_POLLS = "(SELECT DISTINCT ON (seq) * FROM raw_snapshots ORDER BY seq, landed_at, source_file)"
 
 DAY_NIGHT_TEMPERATURE_SQL = f"""
 SELECT location_name AS location, date,

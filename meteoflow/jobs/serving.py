@@ -129,7 +129,8 @@ lo AS (SELECT country, month, temperature_c AS min_c, location AS min_location,
               row_number() OVER (PARTITION BY country, month ORDER BY temperature_c, location, "localtime") AS rn
        FROM r)
 SELECT hi.country, hi.month, max_c, max_location, max_localtime, min_c, min_location, min_localtime
-FROM hi JOIN lo ON hi.country = lo.country AND hi.month = lo.month WHERE hi.rn = 1 AND lo.rn = 1"""
+FROM hi JOIN lo ON hi.country = lo.country AND hi.month IS NOT DISTINCT FROM lo.month
+WHERE hi.rn = 1 AND lo.rn = 1"""
 
 
 def top_hottest_places(spark: SparkSession, folder: str) -> DataFrame:

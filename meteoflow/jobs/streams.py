@@ -24,7 +24,7 @@ STREAM_RAW_TO_SERVING_SQL = f"""
 SELECT {_COLS} FROM weather_readings
 UNION ALL
 SELECT {_COLS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY "localtime", location ORDER BY landed_at, seq) AS rn
+  SELECT *, row_number() OVER (PARTITION BY "localtime", location ORDER BY landed_at, seq, source_file) AS rn
   FROM ({SERVING_ROWS}) WHERE len({REASONS_LIST}) = 0) f
 WHERE rn = 1
   AND NOT EXISTS (SELECT 1 FROM weather_readings w WHERE w."localtime" = f."localtime" AND w.location = f.location)"""

@@ -38,7 +38,12 @@ def snapshot_paths(raw: DataFrame) -> DataFrame:
     return raw.select("seq", "source_file", snapshot_path(F.col("date"), F.col("location_localtime")).alias("path"))
 
 
-def serving_rows(raw: DataFrame, keep: tuple[str, ...] = ("seq", "source_file")) -> DataFrame:
+# Order that picks one row among rows of a key: the first-arrived poll (lowest seq) and,
+# among copies of that poll in several files, the copy that landed first.
+ARRIVAL_ORDER = ["seq", "landed_at", "source_file"]
+
+
+def serving_rows(raw: DataFrame, keep: tuple[str, ...] = ("seq", "source_file", "landed_at")) -> DataFrame:
     """Raw rows as serving rows with parsed localtime, keeping lineage columns `keep`."""
     cols = [F.col(src).alias(dst) for dst, src in SERVING_FROM_RAW.items() if dst != "localtime"]
     cols.insert(5, parse_local_minute(F.col("location_localtime")).alias("localtime"))
@@ -78,15 +83,15 @@ def first_per_key(rows: DataFrame, order: list[str] | None = None, keep_order_co
 
     An aggregate of `min(struct(order..., values...))` instead of a ranking window: it
     combines partially before the shuffle, so a hot key never gathers all its rows in one
-    task. `order` defaults to ["seq"].
+    task. `order` defaults to `ARRIVAL_ORDER` (the columns of it that `rows` holds).
     """
-    order = order or ["seq"]
+    order = order or [c for c in ARRIVAL_ORDER if c in rows.columns]
     values = [c for c in SERVING_COLUMNS if c not in SERVING_KEY]
     best = F.min(F.struct(*[F.col(o) for o in order], *[F.col(v) for v in values])).alias("_best")
     out = rows.groupBy(*SERVING_KEY).agg(best)
     cols = [F.col(f"_best.{c}").alias(c) if c not in SERVING_KEY else F.col(c) for c in SERVING_COLUMNS]
     if keep_order_cols:
-        cols += [F.col(f"_best.{o}").alias(o) for o in order]
+        cols += [F.col(f"_best.{o}").alias(o) for o in order[:1]]
     return out.select(*cols)
 
 
@@ -107,7 +112,8 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     over the polls with null-safe equality, which needs O(1) state per key.
     """
     values = ["region", "country", "lat", "lon", "temperature_c", "temperature_f", "feelslike_c", "feelslike_f"]
-    polls = keyed_rows(raw).groupBy(*SERVING_KEY, "seq").agg(F.first(F.struct(*values)).alias("v"))
+    first_copy = F.min(F.struct("landed_at", "source_file", F.struct(*values).alias("v")))
+    polls = keyed_rows(raw).groupBy(*SERVING_KEY, "seq").agg(first_copy.getField("v").alias("v"))
     per_key = polls.groupBy(*SERVING_KEY).agg(
         F.count("*").alias("polls"),
         F.min("seq").alias("min_seq"),

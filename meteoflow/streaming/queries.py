@@ -68,7 +68,7 @@ def stream_raw_to_serving(raw_stream: DataFrame, serving_root: str, checkpoint:
         rows = serving_rows(batch, keep=("seq", "source_file", "landed_at"))
         valid, breaches = split_constraints(rows)
         overwrite_keyed_partition(breaches, quarantine_root, "batch_id", str(batch_id))
-        firsts = first_per_key(valid, order=["landed_at", "seq"], keep_order_cols=False)
+        firsts = first_per_key(valid, order=["landed_at", "seq", "source_file"], keep_order_cols=False)
         stored = read_serving(spark, serving_root).select(*SERVING_KEY)
         new = firsts.join(stored, SERVING_KEY, "left_anti").select(*SERVING_COLUMNS).checkpoint()
         append_serving(new, serving_root)
