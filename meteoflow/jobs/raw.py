@@ -47,7 +47,7 @@ FROM raw_snapshots"""
 
 
 def snapshot_path(spark: SparkSession, folder: str) -> DataFrame:
-    """Each raw row's reference file path from its date and local time text."""
+    """Each raw row's snapshot file path, built from its date and local time text."""
     return obs.snapshot_paths(tables.raw_snapshots(spark, folder))
 
 

@@ -34,7 +34,7 @@ def parse_localtime(raw: DataFrame) -> DataFrame:
 
 
 def snapshot_paths(raw: DataFrame) -> DataFrame:
-    """seq, source_file and the reference path `<date>/<local time>.parquet` of each raw row."""
+    """seq, source_file and the snapshot path `<date>/<local time>.parquet` of each raw row."""
     return raw.select("seq", "source_file", snapshot_path(F.col("date"), F.col("location_localtime")).alias("path"))
 
 
@@ -130,6 +130,21 @@ def stored_keys(serving: DataFrame) -> DataFrame:
     return serving.select(*SERVING_KEY)
 
 
+def stored_keys_near(batch: DataFrame, serving: DataFrame) -> DataFrame:
+    """Stored keys whose localtime lies within the batch's localtime range.
+
+    Exact for matching keys (the key holds localtime), and the range predicate reaches
+    the scan: Parquet skips row groups by their statistics, JDBC gets a WHERE clause.
+    A batch without keys needs no stored key at all.
+    """
+    bounds = batch.agg(F.min("localtime").alias("lo"), F.max("localtime").alias("hi")).first()
+    keys = stored_keys(serving)
+    if bounds["lo"] is None:
+        return keys.limit(0)
+    lo, hi = (F.lit(bounds[b].isoformat(sep=" ")).cast("timestamp_ntz") for b in ("lo", "hi"))
+    return keys.where(F.col("localtime").between(lo, hi))
+
+
 def new_keys_only(batch: DataFrame, serving: DataFrame) -> DataFrame:
     """Batch rows whose (localtime, location) is not stored yet; repeats inside the batch stay."""
     return batch.join(stored_keys(serving), SERVING_KEY, "left_anti").select(*batch.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflow.operators.files import ledger_names, unprocessed_files
-from meteoflow.operators.observations import first_per_key, serving_rows, split_constraints
+from meteoflow.operators.observations import first_per_key, serving_rows, split_constraints, stored_keys_near
 from meteoflow.operators.replies import classify_replies, sanitize_columns
 from meteoflow.functions import reply
 from meteoflow.functions.timefmt import date_of_text
@@ -103,8 +103,8 @@ def load_new_keys(rows: DataFrame, serving_root: str) -> tuple[DataFrame, DataFr
     """
     spark = rows.sparkSession
     valid, breaches = split_constraints(serving_rows(rows))
-    firsts = first_per_key(valid, keep_order_cols=False)
-    stored = read_serving(spark, serving_root).select(*SERVING_KEY)
+    firsts = first_per_key(valid, keep_order_cols=False).checkpoint()
+    stored = stored_keys_near(firsts, read_serving(spark, serving_root))
     new = firsts.join(stored, SERVING_KEY, "left_anti").select(*SERVING_COLUMNS).checkpoint()
     return new, breaches
 

@@ -21,9 +21,10 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
 
 
 def table_exists(spark: SparkSession, root: str) -> bool:
-    """Whether a dataset has been written at `root`."""
+    """Whether a dataset has been written at `root` (a listing only; no file footer is read)."""
+    probe = T.StructType([T.StructField("_probe", T.StringType())])
     try:
-        spark.read.format("parquet").load(root).schema
+        spark.read.schema(probe).parquet(root).schema
         return True
     except AnalysisException:
         return False

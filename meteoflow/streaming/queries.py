@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflow.functions.timefmt import hour_of, parse_local_minute
-from meteoflow.operators.observations import first_per_key, serving_rows, split_constraints
+from meteoflow.operators.observations import first_per_key, serving_rows, split_constraints, stored_keys_near
 from meteoflow.operators.replies import reply_outcomes
 from meteoflow.schemas import SERVING_COLUMNS, SERVING_KEY, TABLE_SCHEMAS
 from meteoflow.sinks.parquet import append_serving, ensure_serving_table, overwrite_keyed_partition, read_serving
@@ -68,8 +68,8 @@ def stream_raw_to_serving(raw_stream: DataFrame, serving_root: str, checkpoint:
         rows = serving_rows(batch, keep=("seq", "source_file", "landed_at"))
         valid, breaches = split_constraints(rows)
         overwrite_keyed_partition(breaches, quarantine_root, "batch_id", str(batch_id))
-        firsts = first_per_key(valid, order=["landed_at", "seq", "source_file"], keep_order_cols=False)
-        stored = read_serving(spark, serving_root).select(*SERVING_KEY)
+        firsts = first_per_key(valid, order=["landed_at", "seq", "source_file"], keep_order_cols=False).checkpoint()
+        stored = stored_keys_near(firsts, read_serving(spark, serving_root))
         new = firsts.join(stored, SERVING_KEY, "left_anti").select(*SERVING_COLUMNS).checkpoint()
         append_serving(new, serving_root)
 
