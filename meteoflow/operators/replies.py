@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions import reply
 from meteoflow.functions.timefmt import date_of_text, lenient_local_date
-from meteoflow.schemas import REPLY_LEAVES, flat_name
+from meteoflow.schemas import REPLY_LEAVES
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -52,16 +52,20 @@ def reply_outcomes(replies: DataFrame) -> DataFrame:
     return classify_replies(replies).withColumn("outcome", F.coalesce("reason", F.lit("accepted"))).drop("_v")
 
 
+def decoded_leaves(classified: DataFrame) -> DataFrame:
+    """Accepted rows of `classify_replies` output as seq and the 39 typed leaves under dotted names."""
+    return classified.where(F.col("reason").isNull()).select(
+        "seq", *[reply.typed_leaf(F.col("_v"), p, t).alias(p) for p, t in REPLY_LEAVES]
+    )
+
+
 def normalize_json(replies: DataFrame) -> DataFrame:
     """Accepted replies decoded with the fixed schema: seq and the 39 leaves under dotted names.
 
     A leaf that is absent or JSON null is null; an integer in a double leaf becomes a double;
     strings are kept exactly; unknown fields are ignored.
     """
-    classified = classify_replies(replies).where(F.col("reason").isNull())
-    return classified.select(
-        "seq", *[reply.typed_leaf(F.col("_v"), p, t).alias(p) for p, t in REPLY_LEAVES]
-    )
+    return decoded_leaves(classify_replies(replies))
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
@@ -78,18 +82,16 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[n.replace(".", "_") for n in df.columns])
 
 
-def landed_rows(replies: DataFrame) -> DataFrame:
-    """Accepted replies as raw-zone rows: seq, the 39 flat leaves and the local `date`."""
-    flat = sanitize_columns(normalize_json(replies))
+def landed_rows(classified: DataFrame) -> DataFrame:
+    """Accepted rows of `classify_replies` output as raw-zone rows: seq, 39 flat leaves, local `date`."""
+    flat = sanitize_columns(decoded_leaves(classified))
     return flat.withColumn("date", date_of_text(F.col("location_localtime")))
 
 
-def quarantined_replies(replies: DataFrame) -> DataFrame:
-    """Rejected replies with their reason, for the quarantine table."""
-    return (
-        classify_replies(replies)
-        .where(F.col("reason").isNotNull())
-        .select("seq", "target_id", "q", "requested_at", "status", "body", "error", "reason")
+def quarantined_replies(classified: DataFrame) -> DataFrame:
+    """Rejected rows of `classify_replies` output with their reason, for the quarantine table."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "seq", "target_id", "q", "requested_at", "status", "body", "error", "reason"
     )
 
 

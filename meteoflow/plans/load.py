@@ -19,10 +19,8 @@ from pyspark.sql import types as T
 
 from meteoflow.operators.files import ledger_names, unprocessed_files
 from meteoflow.operators.observations import first_per_key, serving_rows, split_constraints, stored_keys_near
-from meteoflow.operators.replies import classify_replies, sanitize_columns
-from meteoflow.functions import reply
-from meteoflow.functions.timefmt import date_of_text
-from meteoflow.schemas import LANDED_SCHEMA, REPLY_LEAVES, SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
+from meteoflow.operators.replies import classify_replies, landed_rows, quarantined_replies
+from meteoflow.schemas import LANDED_SCHEMA, SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from meteoflow.session import checkpoint_root
 from meteoflow.sinks.parquet import (
     append_serving,
@@ -61,19 +59,12 @@ def land_raw_responses(replies: DataFrame, raw_root: str, quarantine_root: str,
     checkpoint_root(spark)
     run_id = run_id or fingerprint(replies, "seq")
     classified = classify_replies(replies).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = classified.where(F.col("reason").isNull())
-    flat = sanitize_columns(accepted.select(
-        "seq", *[reply.typed_leaf(F.col("_v"), p, t).alias(p) for p, t in REPLY_LEAVES]
-    ))
-    landed = flat.withColumn("date", date_of_text(F.col("location_localtime")))
+    landed = landed_rows(classified)
     if table_exists(spark, raw_root):
         present = read_partitioned(spark, raw_root, LANDED_SCHEMA).select("date", "seq")
         landed = landed.join(present, ["date", "seq"], "left_anti")
     landed = landed.select(*LANDED_SCHEMA.fieldNames()).checkpoint()
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "seq", "target_id", "q", "requested_at", "status", "body", "error", "reason"
-    )
-    overwrite_keyed_partition(rejected, quarantine_root, "run_id", run_id)
+    overwrite_keyed_partition(quarantined_replies(classified), quarantine_root, "run_id", run_id)
     write_partitioned(landed, raw_root, mode="append")
     classified.unpersist()
     return landed

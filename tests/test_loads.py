@@ -1,7 +1,6 @@
 """Loads and sinks: reruns add nothing, late files load, other dates survive, keys stay unique."""
 
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F
