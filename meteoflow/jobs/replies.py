@@ -28,6 +28,17 @@ def split_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
 SPLIT_BAD_RESPONSES_SQL = f"SELECT seq, reason IS NULL AS accepted, reason FROM ({REPLY_OUTCOMES})"
 
 
+def normalize_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted replies decoded with the fixed schema: seq and the 39 leaves under dotted names."""
+    return ops.normalize_json(tables.api_responses(spark, folder))
+
+
+_DOTTED_LEAVES_SQL = ", ".join(
+    f"CAST(j ->> '$.{p}' AS {_SQL_TYPES[t]}) AS \"{p}\"" for p, t in REPLY_LEAVES
+)
+NORMALIZE_JSON_SQL = f"SELECT seq, {_DOTTED_LEAVES_SQL} FROM {_ACCEPTED}"
+
+
 def sanitize_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded accepted replies with every '.' in a column name turned into '_'."""
     return ops.sanitize_columns(ops.normalize_json(tables.api_responses(spark, folder)))

@@ -85,19 +85,21 @@ def effective_ledger(spark: SparkSession, ledger: DataFrame | None, ledger_root:
     return ledger_names(ledger).unionByName(own)
 
 
-def load_new_keys(rows: DataFrame, serving_root: str) -> tuple[DataFrame, DataFrame]:
-    """(new serving rows, constraint breaches) of raw rows against the serving table.
+def load_new_keys(rows: DataFrame, serving_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(new serving rows, constraint breaches, cached rows) of raw rows against the serving table.
 
     Breaches are left out; among the rest one row per key with the lowest seq's values;
     keys already stored are dropped. The new rows are checkpointed so the append that
-    follows does not read the table it writes.
+    follows does not read the table it writes. The serving rows are cached once for both
+    branches; the caller unpersists the third frame when the breaches are written.
     """
     spark = rows.sparkSession
-    valid, breaches = split_constraints(serving_rows(rows))
+    tagged = serving_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    valid, breaches = split_constraints(tagged)
     firsts = first_per_key(valid, keep_order_cols=False).checkpoint()
     stored = stored_keys_near(firsts, read_serving(spark, serving_root))
     new = firsts.join(stored, SERVING_KEY, "left_anti").select(*SERVING_COLUMNS).checkpoint()
-    return new, breaches
+    return new, breaches, tagged
 
 
 def incremental_load(
@@ -124,11 +126,12 @@ def incremental_load(
     candidates = unprocessed_files(files, effective_ledger(spark, ledger, ledger_root)).checkpoint()
     run_id = run_id or fingerprint(candidates, "path")
     rows = raw.join(candidates.select(F.col("path").alias("source_file")), "source_file", "left_semi")
-    new, breaches = load_new_keys(rows, serving_root)
+    new, breaches, cached = load_new_keys(rows, serving_root)
     stage("computed")
     overwrite_keyed_partition(
         breaches.select("seq", "source_file", *SERVING_COLUMNS, "reasons"), quarantine_root, "run_id", run_id
     )
+    cached.unpersist()
     stage("quarantined")
     append_serving(new, serving_root)
     stage("written")
