@@ -18,7 +18,8 @@ def previous_max(
     """Add `out`: the largest non-null `value` over earlier rows (smaller `order`) of the same keys.
 
     `chunk` must not decrease as `order` grows within a key. Rows are expected to be unique
-    in (keys, order).
+    in (keys, order). `df` is read twice (rows and chunk summary); materialize it first
+    when it is expensive to compute.
     """
     staged = df.withColumn("_chunk", chunk).withColumn("_value", value)
     within = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
