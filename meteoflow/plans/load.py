@@ -33,7 +33,7 @@ from meteoflow.sinks.parquet import (
     table_exists,
     write_partitioned,
 )
-from meteoflow.sources.raw_zone import parquet_files, scan_raw_zone
+from meteoflow.sources.raw_zone import parquet_files, scan_raw_files
 
 Stage = Callable[[str], None]
 LEDGER_SCHEMA = T.StructType([T.StructField("file_path", T.StringType())])
@@ -104,7 +104,7 @@ def load_new_keys(rows: DataFrame, serving_root: str) -> tuple[DataFrame, DataFr
 
 def incremental_load(
     files: DataFrame,
-    raw: DataFrame,
+    raw: DataFrame | Callable[[list[str]], DataFrame],
     ledger: DataFrame | None,
     serving_root: str,
     ledger_root: str,
@@ -114,18 +114,32 @@ def incremental_load(
 ) -> DataFrame:
     """Load every raw file the ledger does not name into the serving table; return the appended rows.
 
-    `files` lists the raw zone (path, ...); `raw` holds its rows with `source_file`;
-    `ledger` holds earlier ledger lines (line_no, file_path) and `ledger_root` the names this
-    library recorded. `on_stage` is called with 'computed', 'quarantined', 'written' and
+    `files` lists the raw zone (path, ...). `raw` is either its rows with `source_file`, or
+    a reader of a list of paths: then only the candidate files are read, and the scan
+    stays proportional to the new files rather than to the whole zone. `ledger` holds
+    earlier ledger lines (line_no, file_path) and `ledger_root` the names this library
+    recorded. `on_stage` is called with 'computed', 'quarantined', 'written' and
     'recorded' as the load goes on.
     """
-    spark = raw.sparkSession
+    spark = files.sparkSession
     checkpoint_root(spark)
     stage = on_stage or _noop
     ensure_serving_table(spark, serving_root)
     candidates = unprocessed_files(files, effective_ledger(spark, ledger, ledger_root)).checkpoint()
     run_id = run_id or fingerprint(candidates, "path")
-    rows = raw.join(candidates.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+    if callable(raw):
+        # The paths of this run's new files: metadata bounded by what arrived since the last run.
+        paths = [r["path"] for r in candidates.select("path").collect()]
+        rows = raw(paths) if paths else None
+    else:
+        rows = raw.join(candidates.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+    if rows is None:
+        for name in ("computed", "quarantined", "written"):
+            stage(name)
+        overwrite_keyed_partition(candidates.select(F.col("name").alias("file_path")).distinct(), ledger_root,
+                                  "run_id", run_id)
+        stage("recorded")
+        return spark.createDataFrame([], SERVING_SCHEMA)
     new, breaches, cached = load_new_keys(rows, serving_root)
     stage("computed")
     overwrite_keyed_partition(
@@ -181,6 +195,5 @@ def daily_weather_run(
     if not table_exists(spark, raw_root):
         return spark.createDataFrame([], SERVING_SCHEMA)
     files = parquet_files(spark, raw_root)
-    raw = scan_raw_zone(spark, raw_root)
-    return incremental_load(files, raw, None, serving_root, ledger_root, f"{quarantine_root}/constraints",
-                            on_stage=on_stage)
+    return incremental_load(files, lambda paths: scan_raw_files(spark, raw_root, paths), None, serving_root,
+                            ledger_root, f"{quarantine_root}/constraints", on_stage=on_stage)

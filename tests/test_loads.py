@@ -9,7 +9,7 @@ from meteoflow.plans import load as plans
 from meteoflow.schemas import LANDED_SCHEMA, RAW_SCHEMA, REPLIES_SCHEMA, SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from meteoflow.sinks import parquet as sinks
 from meteoflow.sources import tables
-from meteoflow.sources.raw_zone import parquet_files, scan_raw_zone
+from meteoflow.sources.raw_zone import parquet_files, scan_raw_files, scan_raw_zone
 from tests.test_functions import good_body
 
 
@@ -54,9 +54,14 @@ def test_incremental_load_late_file_and_empty_zone(spark, scratch):
     assert plans.incremental_load(files, raw, None, serving, ledger, quarantine).count() == 0
     # A late reply for an old date lands in a new file and is loaded by the next run.
     plans.land_raw_responses(reply_rows(spark, [(2, "a", "2024-02-01 10:00", 5.0)]), raw_root, f"{quarantine}/r")
-    files, raw = parquet_files(spark, raw_root), scan_raw_zone(spark, raw_root)
-    late = plans.incremental_load(files, raw, None, serving, ledger, quarantine).collect()
+    files = parquet_files(spark, raw_root)
+
+    def read_new(paths):
+        return scan_raw_files(spark, raw_root, paths)
+
+    late = plans.incremental_load(files, read_new, None, serving, ledger, quarantine).collect()
     assert [(r["date"], r["temperature_c"]) for r in late] == [(dt.date(2024, 2, 1), 5.0)]
+    assert plans.incremental_load(files, read_new, None, serving, ledger, quarantine).count() == 0
 
 
 def test_backfill_replaces_only_its_range(spark, scratch, data_dir):
