@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from meteoflow.functions.timefmt import hour_of, parse_local_minute
 from meteoflow.operators.observations import first_per_key, serving_rows, split_constraints, stored_keys_near
 from meteoflow.operators.replies import reply_outcomes
-from meteoflow.schemas import SERVING_COLUMNS, SERVING_KEY, TABLE_SCHEMAS
+from meteoflow.schemas import LANDED_SCHEMA, SERVING_COLUMNS, SERVING_KEY, TABLE_SCHEMAS
 from meteoflow.sinks.parquet import append_serving, ensure_serving_table, overwrite_keyed_partition, read_serving
 
 
@@ -30,6 +30,23 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files: int |
     return reader.parquet(folder)
 
 
+def raw_zone_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """A landed raw zone (`date=` folders) read as a file stream, with lineage from file metadata.
+
+    The stream's checkpoint keeps the log of files already read, so each run lists the zone
+    but reads only files it has not seen, late files for old dates included.
+    """
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", "*.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    rows = reader.parquet(root)
+    return rows.select(
+        *LANDED_SCHEMA.fieldNames(),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
 def run_to_end(query) -> None:
     """Wait for an availableNow query and surface its failure."""
     query.awaitTermination()

@@ -84,3 +84,21 @@ def test_running_reports_equal_batch(spark, data_dir, scratch):
     batch_hourly = polls.groupBy("location", hour_of(F.col("lt")).alias("hour")).agg(
         F.count("*").alias("polls"), F.avg("current_temp_c").alias("avg_c"))
     assert diff_rows(spark_rows(hourly), spark_rows(batch_hourly)) is None
+
+
+def test_landed_zone_streams_into_serving_in_waves(spark, scratch):
+    from meteoflow.plans import load as plans
+    from tests.test_loads import reply_rows
+
+    raw_root, serving = f"{scratch}/raw", f"{scratch}/serving"
+    first = reply_rows(spark, [(1, "a", "2024-03-01 10:00", 1.0), (2, "b", "2024-03-01 10:00", 2.0),
+                               (3, "a", "2024-03-01 10:00", 3.0)])
+    late = reply_rows(spark, [(4, "a", "2024-02-01 08:00", 4.0), (5, "b", "2024-03-01 10:00", 9.0)])
+    for wave in (first, late):
+        plans.land_raw_responses(wave, raw_root, f"{scratch}/q")
+        sq.stream_raw_to_serving(sq.raw_zone_stream(spark, raw_root, max_files=1), serving, f"{scratch}/ck",
+                                 f"{scratch}/sq")
+    got = sorted((r["location"], r["localtime"].isoformat(), r["temperature_c"])
+                 for r in sinks.read_serving(spark, serving).collect())
+    assert got == [("a", "2024-02-01T08:00:00", 4.0), ("a", "2024-03-01T10:00:00", 1.0),
+                   ("b", "2024-03-01T10:00:00", 2.0)]
