@@ -62,3 +62,31 @@ def test_first_per_key_combines_before_the_shuffle(spark, data_dir):
     raw = tables.raw_snapshots(spark, f"{data_dir}/sf0.01")
     text = plan_text(obs.dedupe_snapshots(raw))
     assert "partial_min" in text and "Window" not in text
+
+
+def weather_stand_in(q):
+    """A stand-in weather service made up for the test: one good reply per coordinate pair."""
+    from tests.test_functions import good_body
+
+    if "," not in q:
+        return 403, '{"message": "unknown place"}', None
+    lat, lon = (float(x) for x in q.split(","))
+    return 200, good_body(**{"location.name": f"p{lat:g}", "location.lat": lat, "location.lon": lon}), None
+
+
+def test_extract_lands_one_row_per_good_reply(spark, scratch):
+    from meteoflow.plans.load import land_raw_responses
+    from meteoflow.schemas import LANDED_SCHEMA
+    from meteoflow.sinks.parquet import read_partitioned
+
+    targets = spark.createDataFrame(
+        [(i, f"{i}.5,{i}.25" if i % 3 else "Somewhere", None, True, dt.datetime(2024, 1, 1)) for i in range(1, 31)],
+        "target_id bigint, q string, label string, active boolean, created_at timestamp",
+    )
+    replies = fetch.fetch_responses(fetch.requests_for_targets(targets), weather_stand_in, partitions=4)
+    replies.write.parquet(f"{scratch}/replies")
+    landed = land_raw_responses(spark.read.parquet(f"{scratch}/replies"), f"{scratch}/raw", f"{scratch}/q")
+    assert landed.count() == 20
+    back = read_partitioned(spark, f"{scratch}/raw", LANDED_SCHEMA)
+    assert sorted(r["location_lat"] for r in back.collect()) == sorted(i + 0.5 for i in range(1, 31) if i % 3)
+    assert spark.read.parquet(f"{scratch}/q").count() == 10
