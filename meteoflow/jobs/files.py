@@ -51,6 +51,23 @@ UNION
 SELECT name FROM ({UNPROCESSED_FILES_SQL})"""
 
 
+def load_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date folder, what the next incremental load will read: files, bytes and rows."""
+    return ops.load_backlog(tables.raw_files(spark, folder), tables.processed_ledger(spark, folder),
+                            tables.raw_snapshots(spark, folder))
+
+
+LOAD_BACKLOG_SQL = f"""
+WITH p AS (SELECT u.path, f.size_bytes,
+                  try_cast(list_filter(string_split(u.path, '/'),
+                           lambda s: regexp_full_match(s, '\d{{4}}-\d{{2}}-\d{{2}}')
+                                     AND try_cast(s AS DATE) IS NOT NULL)[1] AS DATE) AS date
+           FROM ({UNPROCESSED_FILES_SQL}) u JOIN raw_files f ON f.path = u.path),
+r AS (SELECT source_file, count(*) AS n FROM raw_snapshots GROUP BY source_file)
+SELECT date, count(*) AS files, sum(size_bytes) AS bytes, coalesce(sum(r.n), 0) AS rows
+FROM p LEFT JOIN r ON r.source_file = p.path GROUP BY date"""
+
+
 def ledger_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger names written on more than one line."""
     return ops.ledger_repeats(tables.processed_ledger(spark, folder))

@@ -68,6 +68,17 @@ SELECT seq, source_file, reasons FROM (
 WHERE len(reasons) > 0"""
 
 
+def constraint_breaches_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows the serving table would refuse, per local date and rule."""
+    return obs.constraint_breaches_daily(tables.raw_snapshots(spark, folder))
+
+
+CONSTRAINT_BREACHES_DAILY_SQL = f"""
+SELECT date, reason, count(*) AS rows, count(DISTINCT source_file) AS files
+FROM (SELECT date, source_file, unnest({REASONS_LIST}) AS reason FROM ({SERVING_ROWS}))
+GROUP BY date, reason"""
+
+
 def dedupe_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One serving row per (localtime, location) from the first-arrived poll, with its seq."""
     return obs.dedupe_snapshots(tables.raw_snapshots(spark, folder))

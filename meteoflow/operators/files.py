@@ -42,6 +42,18 @@ def update_ledger(ledger: DataFrame, handled_names: DataFrame) -> DataFrame:
     return ledger_set(ledger).unionByName(added).distinct()
 
 
+def load_backlog(files: DataFrame, ledger: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per date folder: files the next load will read (not in the ledger), their bytes and rows."""
+    pending = unprocessed_files(files, ledger).join(files.select("path", "size_bytes"), "path")
+    pending = pending.withColumn("date", date_folder(F.col("path")))
+    rows_per_file = raw.groupBy(F.col("source_file").alias("path")).agg(F.count("*").alias("rows"))
+    return pending.join(rows_per_file, "path", "left").groupBy("date").agg(
+        F.count("*").alias("files"),
+        F.sum("size_bytes").alias("bytes"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+    )
+
+
 def ledger_repeats(ledger: DataFrame) -> DataFrame:
     """Names written on two or more lines, with their line count and first and last line."""
     return (

@@ -72,6 +72,14 @@ def check_constraints(raw: DataFrame) -> DataFrame:
     return rows.where(F.size("reasons") > 0).select("seq", "source_file", "reasons")
 
 
+def constraint_breaches_daily(raw: DataFrame) -> DataFrame:
+    """Per raw local date and rule: rows the serving table would refuse, and the files they came from."""
+    breaches = serving_rows(raw).withColumn("reasons", constraint_reasons()).where(F.size("reasons") > 0)
+    return breaches.select("date", "source_file", F.explode("reasons").alias("reason")).groupBy("date", "reason").agg(
+        F.count("*").alias("rows"), F.count_distinct("source_file").alias("files")
+    )
+
+
 def split_constraints(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid serving rows, breaches with `reasons`) of serving rows."""
     tagged = rows.withColumn("reasons", constraint_reasons())
