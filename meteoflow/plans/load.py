@@ -61,8 +61,10 @@ def land_raw_responses(replies: DataFrame, raw_root: str, quarantine_root: str,
     classified = classify_replies(replies).persist(StorageLevel.MEMORY_AND_DISK)
     landed = landed_rows(classified)
     if table_exists(spark, raw_root):
-        present = read_partitioned(spark, raw_root, LANDED_SCHEMA).select("date", "seq")
-        landed = landed.join(present, ["date", "seq"], "left_anti")
+        # Only the date partitions this run writes can hold its replies: prune to them.
+        dates = [r["date"] for r in landed.select("date").distinct().collect()]
+        present = read_partitioned(spark, raw_root, LANDED_SCHEMA).where(F.col("date").isin(dates))
+        landed = landed.join(present.select("date", "seq"), ["date", "seq"], "left_anti")
     landed = landed.select(*LANDED_SCHEMA.fieldNames()).checkpoint()
     overwrite_keyed_partition(quarantined_replies(classified), quarantine_root, "run_id", run_id)
     write_partitioned(landed, raw_root, mode="append")
