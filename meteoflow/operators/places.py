@@ -52,15 +52,17 @@ def _unit_vector(lat: F.Column, lon: F.Column) -> list[F.Column]:
     return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
 
 
-def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int = 64) -> DataFrame:
+def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int = 1000) -> DataFrame:
     """Cluster places (name, lat, lon) within `within_km` of each other, transitively.
 
     Candidate pairs come from an equi-join on cells of a 3-D grid over the unit sphere whose
     edge is the chord of `within_km`, so every pair within range lies in the same or a
     neighbouring cell (no cross join, poles and the date line need no special case). The
     exact haversine test then keeps the links. Components come from min-label
-    propagation: each round is a join and an aggregate, lineage is cut with a reliable
-    checkpoint, and the loop ends when no label changes.
+    propagation with pointer jumping (a place also takes the label of its label), so
+    the number of rounds grows with the logarithm of the longest chain; each round is
+    joins and an aggregate, lineage is cut with a reliable checkpoint, and the loop ends
+    when no label changes. It raises rather than return labels that have not settled.
     """
     spark = raw.sparkSession
     checkpoint_root(spark)
@@ -95,15 +97,20 @@ def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int
         offers = edges.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(
             F.min("label").alias("offer")
         )
+        offered = labels.join(offers, "id", "left").select(
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        jumps = offered.select(F.col("id").alias("label"), F.col("label").alias("jump"))
         updated = (
-            labels.join(offers, "id", "left")
-            .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"), "label")
-            .toDF("id", "label", "old")
+            offered.join(jumps, "label", "left")
+            .select("id", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
         ).checkpoint()
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
         labels = updated.drop("old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"place clusters did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_places"))
     return labels.join(sizes, "label").select(
         F.col("id.location").alias("location"), F.col("id.lat").alias("lat"), F.col("id.lon").alias("lon"),

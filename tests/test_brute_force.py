@@ -168,3 +168,14 @@ def test_forecast_beats_persistence_on_held_out_hours(spark, data_dir):
     assert err["model"] <= err["persistence"] * 1.02
     out = forecast.forecast_next_hour(serving, model).collect()
     assert out and all(r["forecast_c"] is not None for r in out)
+
+
+def test_merge_nearby_places_follows_a_long_chain(spark):
+    # 120 places 1.5 km apart along a meridian: one cluster whose ends are 178 km apart.
+    step = 1.5 / (EARTH_RADIUS_KM * math.pi / 180)
+    pts = [(f"s{i:03d}", round(10 + i * step, 6), 20.0) for i in range(120)] + [("far", 12.5, 20.0)]
+    raw = spark.createDataFrame([(i, n, la, lo) for i, (n, la, lo) in enumerate(pts)],
+                                "seq bigint, location_name string, location_lat double, location_lon double")
+    got = {r["location"]: (r["cluster"], r["cluster_places"]) for r in places.merge_nearby_places(raw).collect()}
+    assert all(got[f"s{i:03d}"] == ("s000", 120) for i in range(120))
+    assert got["far"] == ("far", 1)
