@@ -55,10 +55,11 @@ def _unit_vector(lat: F.Column, lon: F.Column) -> list[F.Column]:
 def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int = 1000) -> DataFrame:
     """Cluster places (name, lat, lon) within `within_km` of each other, transitively.
 
-    Candidate pairs come from an equi-join on cells of a 3-D grid over the unit sphere whose
-    edge is the chord of `within_km`, so every pair within range lies in the same or a
-    neighbouring cell (no cross join, poles and the date line need no special case). The
-    exact haversine test then keeps the links. Components come from min-label
+    Places fall into cells of a 3-D grid over the unit sphere (poles and the date line
+    need no special case). A cell's diagonal is the chord of `within_km`, so the places
+    of one cell are all within range and link through the cell's smallest place; pairs
+    in neighbouring cells come from an equi-join on cell ids (no cross join) and the exact
+    haversine test keeps the links. Components come from min-label
     propagation with pointer jumping (a place also takes the label of its label), so
     the number of rounds grows with the logarithm of the longest chain; each round is
     joins and an aggregate, lineage is cut with a reliable checkpoint, and the loop ends
@@ -73,24 +74,35 @@ def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int
         .distinct()
         .withColumn("id", F.struct("location", "lat", "lon"))
     )
-    edge = 2.0 * math.sin(within_km / (2.0 * EARTH_RADIUS_KM))
+    # Cells of a 3-D grid over the unit sphere whose diagonal is the chord of `within_km`:
+    # every two places in one cell are within range, so a cell is linked through its
+    # smallest place (no pairs inside a cell), and pairs are only tested across cells at
+    # most two steps apart on each axis.
+    chord = 2.0 * math.sin(within_km / (2.0 * EARTH_RADIUS_KM))
+    edge = chord / math.sqrt(3.0) * (1.0 - 1e-9)
+    reach = math.ceil(chord / edge)
     xyz = _unit_vector(F.col("lat"), F.col("lon"))
     cells = places.select("id", "lat", "lon", *[F.floor(c / edge).cast("long").alias(f"c{i}") for i, c in enumerate(xyz)])
-    # The 27 neighbouring cells (the cell itself included) as offsets along each axis.
+    heads = cells.groupBy("c0", "c1", "c2").agg(F.min("id").alias("head"))
+    inside = cells.join(heads, ["c0", "c1", "c2"]).where(F.col("id") != F.col("head")).select(
+        F.col("head").alias("a"), F.col("id").alias("b"))
+    steps = range(-reach, reach + 1)
+    # Offsets to the neighbouring cells, the cell itself excluded.
     neighbours = F.array(*[
         F.struct(F.lit(a).alias("d0"), F.lit(b).alias("d1"), F.lit(c).alias("d2"))
-        for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)
+        for a in steps for b in steps for c in steps if (a, b, c) != (0, 0, 0)
     ])
     probes = cells.select("*", F.explode(neighbours).alias("d")).select(
         F.col("id").alias("a"), F.col("lat").alias("alat"), F.col("lon").alias("alon"),
         *[(F.col(f"c{i}") + F.col(f"d.d{i}")).alias(f"c{i}") for i in range(3)],
     )
-    links = (
+    across = (
         probes.join(cells.withColumnRenamed("id", "b"), ["c0", "c1", "c2"])
         .where(F.col("a") < F.col("b"))
         .where(haversine_km(F.col("alat"), F.col("alon"), F.col("lat"), F.col("lon")) <= within_km)
         .select("a", "b")
     )
+    links = inside.unionByName(across)
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = places.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
