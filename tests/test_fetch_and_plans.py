@@ -90,3 +90,25 @@ def test_extract_lands_one_row_per_good_reply(spark, scratch):
     back = read_partitioned(spark, f"{scratch}/raw", LANDED_SCHEMA)
     assert sorted(r["location_lat"] for r in back.collect()) == sorted(i + 0.5 for i in range(1, 31) if i % 3)
     assert spark.read.parquet(f"{scratch}/q").count() == 10
+
+
+def test_ordered_reports_split_a_hot_place_by_day(spark):
+    from meteoflow.schemas import SERVING_SCHEMA
+
+    # One place holds more than half of all readings, spread over ten days.
+    start = dt.datetime(2025, 1, 1)
+    rows = [("hot", start + dt.timedelta(minutes=7 * i), float(i % 30)) for i in range(2000)]
+    rows += [(f"p{j}", start + dt.timedelta(hours=5 * i), 1.0) for j in range(20) for i in range(40)]
+    names = SERVING_SCHEMA.fieldNames()
+    df = spark.createDataFrame(
+        [tuple({"location": n, "localtime": t, "temperature_c": c, "date": t.date()}.get(f) for f in names)
+         for n, t, c in rows], SERVING_SCHEMA)
+    for out in (rep.rolling_24h_mean(df), rep.poll_gaps(df)):
+        text = plan_text(out)
+        windows = [line for line in text.splitlines() if "Window [" in line]
+        assert windows and all("location" in w and ("bucket" in w or "_chunk" in w) for w in windows[:1])
+    # Every place polls at least every five hours, so no gap exceeds six.
+    assert rep.poll_gaps(df).count() == 0
+    hot = rep.rolling_24h_mean(df).where("location = 'hot'").orderBy("localtime").collect()
+    # A reading every 7 minutes: a full day holds 206 of them (24 h / 7 min, both ends open/closed).
+    assert max(r["readings_24h"] for r in hot) == len([i for i in range(2000) if 7 * i < 24 * 60])
