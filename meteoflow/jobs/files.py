@@ -60,7 +60,7 @@ def load_backlog(spark: SparkSession, folder: str) -> DataFrame:
 LOAD_BACKLOG_SQL = f"""
 WITH p AS (SELECT u.path, f.size_bytes,
                   try_cast(list_filter(string_split(u.path, '/'),
-                           lambda s: regexp_full_match(s, '\d{{4}}-\d{{2}}-\d{{2}}')
+                           lambda s: regexp_full_match(s, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
                                      AND try_cast(s AS DATE) IS NOT NULL)[1] AS DATE) AS date
            FROM ({UNPROCESSED_FILES_SQL}) u JOIN raw_files f ON f.path = u.path),
 r AS (SELECT source_file, count(*) AS n FROM raw_snapshots GROUP BY source_file)

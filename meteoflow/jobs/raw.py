@@ -170,7 +170,7 @@ def condition_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CONDITION_FREQUENCY_SQL = f"""
-SELECT location_name AS location, lower(regexp_replace(current_condition_text, '^\s+|\s+$', '', 'g')) AS condition,
+SELECT location_name AS location, lower(regexp_replace(current_condition_text, '^\\s+|\\s+$', '', 'g')) AS condition,
        count(*) AS polls
 FROM {_POLLS} GROUP BY 1, 2"""
 
