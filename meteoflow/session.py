@@ -15,12 +15,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is absent (a local session, as in tests) does this choose a fresh local folder
     and register it, so a cluster never writes to a machine-local path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="meteoflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
