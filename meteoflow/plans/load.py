@@ -10,6 +10,7 @@ stored are skipped, so no key is lost and none is written twice.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -128,12 +129,13 @@ def incremental_load(
     stage = on_stage or _noop
     ensure_serving_table(spark, serving_root)
     candidates = unprocessed_files(files, effective_ledger(spark, ledger, ledger_root)).checkpoint()
-    run_id = run_id or fingerprint(candidates, "path")
     if callable(raw):
         # The paths of this run's new files: metadata bounded by what arrived since the last run.
-        paths = [r["path"] for r in candidates.select("path").collect()]
+        paths = sorted(r["path"] for r in candidates.select("path").collect())
+        run_id = run_id or f"{len(paths)}-{hashlib.sha1(chr(10).join(paths).encode()).hexdigest()[:16]}"
         rows = raw(paths) if paths else None
     else:
+        run_id = run_id or fingerprint(candidates, "path")
         rows = raw.join(candidates.select(F.col("path").alias("source_file")), "source_file", "left_semi")
     if rows is None:
         for name in ("computed", "quarantined", "written"):
