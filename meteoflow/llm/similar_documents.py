@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm.words import pieces, shingles, words
@@ -95,30 +95,16 @@ def link_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Data
     schema, folder = "doc_id long, n long, copy long, lowest array<long>", run_folder(spark, "similar-documents")
     rows.mapInArrow(sign, schema).write.parquet(folder)
     signed = spark.read.schema(schema).parquet(folder)
-    classes = signed.where("doc_id is not null and n > 0").groupBy("copy", "n").agg(F.min("doc_id").alias("node"))
-
-    # N-grams that several sets have among their lowest, and how common they are.
-    lowest = signed.where("doc_id is not null").select("copy", "n", F.explode("lowest").alias("gram"))
-    common = lowest.groupBy("gram").agg(F.count("*").alias("common"), F.min("copy").alias("least"), F.max("copy").alias("most"))
-    shared = lowest.join(common.where("least != most").select("gram", "common"), "gram")
-    # The rarest of each set's lowest n-grams: those that nobody shares come first, so the others begin at `alone`.
-    grams = F.array_sort(F.collect_set(F.struct("common", "gram")))
-    ranked = shared.groupBy("copy", "n").agg(grams.alias("grams")).join(classes, ["copy", "n"])
-    ranked = ranked.withColumn("total", 2 * prefix_size(F.col("n"), percent) - 1)
-    # The least overlap of the lowest n-grams with those of the smallest possible partner.
-    ranked = ranked.withColumn("least", prefix_size(F.ceil(F.col("n") * percent / 100), percent))
-    ranked = ranked.select("node", "n", "total", "least", (F.col("total") - F.size("grams")).alias("alone"), F.posexplode("grams").alias("at", "g"))
-    keys = ranked.where(F.col("alone") + F.col("at") <= F.col("total") - F.col("least")).select(
-        F.col("g.gram").alias("gram"), "node", "n", (F.col("total") - F.col("alone") - F.col("at")).alias("rest")
-    )
-    keys = keys.checkpoint()
-
-    def pairs(a: str, b: str) -> Column:
-        """Filters on length and on place: what is left of both sets must hold the overlap that they need."""
-        smaller, larger = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-        return (100 * smaller >= percent * larger) & (F.least(f"{a}.rest", f"{b}.rest") >= prefix_size(smaller, percent))
-
-    ids = keys.select(F.col("node").alias("doc_id")).distinct()
+    known = signed.where("doc_id is not null and n > 0")
+    classes = known.groupBy("copy", "n").agg(F.min("doc_id").alias("node"))
+
+    # Sets that share as many of their lowest n-grams with others as the smallest possible partner needs.
+    alike = Window.partitionBy("gram")
+    lowest = known.select("copy", F.explode("lowest").alias("gram"))
+    shared = lowest.withColumns({"first": F.min("copy").over(alike), "last": F.max("copy").over(alike)}).where("first != last")
+    shared = shared.select("copy", "gram").distinct().groupBy("copy").agg(F.count("*").alias("shared"))
+    least = prefix_size(F.ceil(F.col("n") * percent / 100), percent)
+    ids = classes.join(shared, "copy").where(F.col("shared") >= least).select(F.col("node").alias("doc_id")).checkpoint()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +113,20 @@ def link_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     sets = rows.join(ids, "doc_id").mapInArrow(collect, "node long, grams array<long>").checkpoint()
 
+    # Their rarest n-grams, of which partners share one. Those in one set only come first; they join nothing.
+    grams = sets.select("node", F.size("grams").cast("long").alias("n"), F.explode("grams").alias("gram"))
+    common = grams.withColumn("common", F.count("*").over(alike)).where("common > 1")
+    ranked = common.groupBy("node", "n").agg(F.array_sort(F.collect_set(F.struct("common", "gram"))).alias("ranked"))
+    ranked = ranked.select("node", "n", (F.col("n") - F.size("ranked")).alias("alone"), F.posexplode("ranked").alias("at", "g"))
+    place = F.col("alone") + F.col("at")
+    keys = ranked.where(place < prefix_size(F.col("n"), percent)).select(F.col("g.gram").alias("gram"), "node", "n", (F.col("n") - place).alias("rest"))
+    keys = keys.checkpoint()
+
+    def pairs(a: str, b: str) -> Column:
+        """Filters on length and on place: what is left of both sets must hold the overlap that they need."""
+        sizes, rest = (F.col(f"{a}.n"), F.col(f"{b}.n")), F.least(f"{a}.rest", f"{b}.rest")
+        return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ((100 + percent) * rest >= percent * (sizes[0] + sizes[1]))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             read = lambda name, row: batch.column(name)[row].values.to_numpy().view(np.uint64)
