@@ -148,8 +148,9 @@ def drop_repeated_lines(documents: DataFrame, least: int = 10) -> DataFrame:
             [pa.array(kept, pa.string()), pa.array(before, pa.int64()), pa.array(gone, pa.int64())], ["text", "n_lines", "n_dropped"]
         )
 
-    drops = repeated_lines(documents.select("doc_id", "text"), least).select(F.col("doc_id").alias("_dropping"), F.col("drops").alias("_drops"))
-    joined = documents.join(drops, F.col("doc_id").cast("long") == F.col("_dropping"), "left")
-    joined = joined.withColumn("_cut", cut("text", "_drops"))
-    rest = [F.col("_cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns if c not in ("n_lines", "n_dropped")]
-    return joined.select(*rest, "_cut.n_lines", "_cut.n_dropped")
+    # The documents' own columns travel in one struct, so that none of their names can clash.
+    rest = [c for c in columns if c not in ("text", "n_lines", "n_dropped")]
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"))
+    found = rows.join(repeated_lines(rows, least), "doc_id", "left").withColumn("cut", cut("text", "drops"))
+    kept = [F.col("cut.text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns if c in rest or c == "text"]
+    return found.select(*kept, "cut.n_lines", "cut.n_dropped")
