@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A local minute: yyyy-MM-dd, one space, hour 0-23 with one or two digits, ':', minute 00-59.
-LOCAL_MINUTE_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]?\d|2[0-3]):[0-5]\d$"
+LOCAL_MINUTE_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]?\d|2[0-3]):[0-5]\d\z"
 # A calendar date, optionally followed by a time of day with optional seconds.
-LENIENT_LOCAL_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?$"
-DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+LENIENT_LOCAL_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?\z"
+DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MICROS_PER_DAY = 86_400_000_000

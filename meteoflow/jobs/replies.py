@@ -217,11 +217,16 @@ def _transport(spark: SparkSession) -> fetch.Transport:
     return fetch.http_transport(url, spark.conf.get("spark.meteoflow.weather.key", None))
 
 
+def _parallel_requests(spark: SparkSession) -> int:
+    """How many requests run at a time, from `spark.meteoflow.weather.parallel` (default 8)."""
+    return int(spark.conf.get("spark.meteoflow.weather.parallel", "8"))
+
+
 def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Request current conditions for every target; the replies are written once to a reply log and read back."""
     run = run_folder(spark, "fetch_responses")
     requests = fetch.requests_for_targets(tables.poll_targets(spark, folder), active_only=False)
-    fetch.fetch_responses(requests, _transport(spark)).write.parquet(f"{run}/replies")
+    fetch.fetch_responses(requests, _transport(spark), _parallel_requests(spark)).write.parquet(f"{run}/replies")
     return spark.read.schema(REPLIES_SCHEMA).parquet(f"{run}/replies")
 
 
@@ -229,7 +234,7 @@ def extract_current_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Poll every active target, land accepted replies in a raw zone by local date; return the landed rows."""
     run = run_folder(spark, "extract_current_conditions")
     requests = fetch.requests_for_targets(tables.poll_targets(spark, folder), active_only=True)
-    fetch.fetch_responses(requests, _transport(spark)).write.parquet(f"{run}/replies")
+    fetch.fetch_responses(requests, _transport(spark), _parallel_requests(spark)).write.parquet(f"{run}/replies")
     replies = spark.read.schema(REPLIES_SCHEMA).parquet(f"{run}/replies")
     land(replies, f"{run}/raw", f"{run}/quarantine")
     return read_partitioned(spark, f"{run}/raw", LANDED_SCHEMA).select(*LANDED_SCHEMA.fieldNames())

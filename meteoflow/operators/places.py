@@ -52,7 +52,7 @@ def _unit_vector(lat: F.Column, lon: F.Column) -> list[F.Column]:
     return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
 
 
-def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int = 1000) -> DataFrame:
+def merge_nearby_places(raw: DataFrame, within_km: float = 2.0) -> DataFrame:
     """Cluster places (name, lat, lon) within `within_km` of each other, transitively.
 
     Places fall into cells of a 3-D grid over the unit sphere (poles and the date line
@@ -63,7 +63,7 @@ def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int
     propagation with pointer jumping (a place also takes the label of its label), so
     the number of rounds grows with the logarithm of the longest chain; each round is
     joins and an aggregate, lineage is cut with a reliable checkpoint, and the loop ends
-    when no label changes. It raises rather than return labels that have not settled.
+    when no label changes.
     """
     spark = raw.sparkSession
     checkpoint_root(spark)
@@ -105,7 +105,7 @@ def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int
     links = inside.unionByName(across)
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = places.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(
             F.min("label").alias("offer")
         )
@@ -121,8 +121,6 @@ def merge_nearby_places(raw: DataFrame, within_km: float = 2.0, max_rounds: int
         labels = updated.drop("old")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"place clusters did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_places"))
     return labels.join(sizes, "label").select(
         F.col("id.location").alias("location"), F.col("id.lat").alias("lat"), F.col("id.lon").alias("lon"),

@@ -10,23 +10,9 @@ from meteoflow.functions.timefmt import date_of_text, lenient_local_date
 from meteoflow.schemas import REPLY_LEAVES
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's default parallelism when the scan yields fewer tasks.
-
-    Parsing is CPU-bound; a reply log held in a few large files would otherwise be parsed
-    by a few cores. At scale the scan already has more tasks than cores and nothing changes.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def with_parsed_body(replies: DataFrame) -> DataFrame:
     """Add `_v`, the body parsed once to VARIANT, for the expressions that follow."""
-    return spread(replies).withColumn("_v", reply.parse_body(F.col("body")))
+    return replies.withColumn("_v", reply.parse_body(F.col("body")))
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ def write_partitioned(df: DataFrame, root: str, mode: str = "append", partition:
 def ensure_serving_table(spark: SparkSession, root: str) -> DataFrame:
     """Create the empty serving table at `root` if absent; an existing table is left as it is."""
     if not table_exists(spark, root):
-        empty = spark.createDataFrame([], SERVING_SCHEMA)
-        write_partitioned(empty, root, mode="append", rebalance=False)
+        # An empty file in one date's folder carries the columns, so that a plain read knows them.
+        spark.createDataFrame([], SERVING_SCHEMA).drop("date").coalesce(1).write.parquet(f"{root}/date=1970-01-01")
     return read_serving(spark, root)
 
 

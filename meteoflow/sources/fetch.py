@@ -33,16 +33,16 @@ FETCH_SCHEMA = "seq bigint, target_id bigint, q string, requested_at timestamp,
 
 
 def http_transport(base_url: str, api_key: str | None = None, timeout: float = 10.0, retries: int = 1,
-                   backoff: float = 1.0, key_header: str = "key") -> Transport:
-    """GET `base_url?q=<q>` with the key in a header; bounded retries on transport errors only."""
+                   backoff: float = 1.0, key_header: str = "key", headers: dict[str, str] | None = None) -> Transport:
+    """GET `base_url?q=<q>` with the key in a header and `headers` beside it; bounded retries on transport errors only."""
 
     def call(q: str) -> tuple:
         url = base_url + ("&" if "?" in base_url else "?") + urllib.parse.urlencode({"q": q})
-        headers = {key_header: api_key} if api_key else {}
+        sent = (headers or {}) | ({key_header: api_key} if api_key else {})
         last_error = None
         for attempt in range(retries + 1):
             try:
-                req = urllib.request.Request(url, headers=headers)
+                req = urllib.request.Request(url, headers=sent)
                 with urllib.request.urlopen(req, timeout=timeout) as resp:
                     return resp.status, resp.read().decode("utf-8", errors="replace"), None
             except urllib.error.HTTPError as e:
@@ -90,8 +90,13 @@ def fetch_responses(requests: DataFrame, transport: Transport, partitions: int |
     return requests.select("seq", "target_id", "q").mapInPandas(fetch, FETCH_SCHEMA)
 
 
-def requests_for_targets(targets: DataFrame, active_only: bool = True, run_seq_base: int = 0) -> DataFrame:
-    """One request per target; `seq` numbers the requests of this run after `run_seq_base`."""
+def requests_for_targets(targets: DataFrame, active_only: bool = True, run_seq_base: int | None = None) -> DataFrame:
+    """One request per target; `seq` numbers the requests of this run after `run_seq_base`.
+
+    By default it follows the clock, so that a later run numbers its requests higher and all of them land.
+    """
+    if run_seq_base is None:
+        run_seq_base = time.time_ns() // 10**9 * 10**9
     if active_only:
         targets = targets.where(F.col("active"))
     return targets.select(

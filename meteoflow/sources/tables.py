@@ -12,8 +12,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its fixed schema: no inference, so a drifting file fails loudly."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read a table with its fixed schema; a column that the files lack is an error and not a column of nulls."""
+    schema, path = TABLE_SCHEMAS[name], table_path(folder, name)
+    if missing := set(schema.fieldNames()) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def poll_targets(spark: SparkSession, folder: str) -> DataFrame:

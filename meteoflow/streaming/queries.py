@@ -20,14 +20,23 @@ from meteoflow.operators.observations import first_per_key, serving_rows, split_
 from meteoflow.operators.replies import reply_outcomes
 from meteoflow.schemas import LANDED_SCHEMA, SERVING_COLUMNS, SERVING_KEY, TABLE_SCHEMAS
 from meteoflow.sinks.parquet import append_serving, ensure_serving_table, overwrite_keyed_partition, read_serving
+from meteoflow.sources.tables import table_path
+
+
+# Files are read however old they are beside the newest one; by default a stream skips those a week older.
+ANY_AGE = "36500d"
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A table of `folder` (files named `<table>*.parquet`) read as a file stream with its fixed schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A table of `folder`, a directory of part files or files named `<table>*.parquet`, read as a file stream with its fixed schema."""
+    path = table_path(folder, table)
+    whole = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    is_folder = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(whole)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", ANY_AGE)
+    reader = reader.option("pathGlobFilter", "*.parquet" if is_folder else f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(path if is_folder else folder)
 
 
 def raw_zone_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -36,7 +45,7 @@ def raw_zone_stream(spark: SparkSession, root: str, max_files: int | None = None
     The stream's checkpoint keeps the log of files already read, so each run lists the zone
     but reads only files it has not seen, late files for old dates included.
     """
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", "*.parquet")
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", "*.parquet").option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     rows = reader.parquet(root)

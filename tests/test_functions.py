@@ -143,3 +143,19 @@ def test_dedupe_keeps_lowest_seq_and_separates_places(spark):
     assert [(r["location"], r["polls"], r["min_seq"], r["max_seq"], r["conflicting"]) for r in dup] == [
         ("a", 2, 5, 7, True)
     ]
+
+
+def test_only_bodies_of_exactly_one_json_value_parse(spark):
+    from meteoflow.functions.reply import parse_body
+
+    bodies = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": ', "", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = {r.i for r in rows.where(parse_body(F.col("body")).isNotNull()).collect()}
+    assert got == {0, 1}
+
+
+def test_local_times_end_where_the_text_ends(spark):
+    from meteoflow.functions.timefmt import lenient_local_date, parse_local_minute
+
+    row = spark.createDataFrame([("2025-01-02 09:05\n",)], "t string").select(parse_local_minute(F.col("t")), lenient_local_date(F.col("t"))).first()
+    assert tuple(row) == (None, None)

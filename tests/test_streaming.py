@@ -1,6 +1,7 @@
 """Streaming queries equal their batch result for any split of the input into files and batches."""
 
 import os
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -102,3 +103,16 @@ def test_landed_zone_streams_into_serving_in_waves(spark, scratch):
                  for r in sinks.read_serving(spark, serving).collect())
     assert got == [("a", "2024-02-01T08:00:00", 4.0), ("a", "2024-03-01T10:00:00", 1.0),
                    ("b", "2024-03-01T10:00:00", 2.0)]
+
+
+def test_streams_read_old_files_and_directory_tables(spark, tmp_path):
+    """A table kept as a directory is read whole, also a part file far older than the newest."""
+    table = tmp_path / "poll_targets.parquet"
+    rows = spark.createDataFrame([(i, "1,2") for i in range(4)], "target_id long, q string").repartition(2)
+    rows.write.parquet(str(table))
+    old = sorted(table.glob("part-*.parquet"))[0]
+    os.utime(old, (time.time() - 40 * 86400,) * 2)
+    stream = sq.table_stream(spark, str(tmp_path), "poll_targets").select("target_id")
+    query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+    sq.run_to_end(query.start(str(tmp_path / "out")))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 4
