@@ -3,6 +3,8 @@
 Words become a template: numbers, units and names turn into typed placeholders, the others lose case and
 punctuation. Windows of the templates are joined by hash. What the placeholders stand for is then
 compared: in a copied question each value of the benchmark is always exchanged for the same value.
+Text that is all in capitals or all in small letters shows no names, so benchmark items are also read
+without names.
 """
 
 from __future__ import annotations
@@ -47,25 +49,27 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: in
 
     `share` is the part of the item's windows found in the document, `least_share` or more; `exchanged` says
     how many of its values differ there. A pair counts only if no value of the item stands for two values
-    of the document. Windows with more placeholders than words would match by chance and aren't used, nor
-    are items without a usable window. Null and empty texts match nothing; repeated rows count once.
+    of the document; letter case makes no difference. Windows with more placeholders than words would match by
+    chance and aren't used, nor are items without a usable window. Null and empty texts match nothing; repeated rows count once.
     """
     items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("item_words")).distinct()
-    plain = F.filter(F.slice("item_words", F.col("at") + 1, window), lambda w: ~F.startswith(_template(w), F.lit("<")))
-    windows = _windows(items.withColumn("words", F.col("item_words")), window).where(F.size(plain) * 2 >= window)
-    windows = windows.select("item_id", F.col("at").alias("item_at"), "code")
-    totals = windows.groupBy("item_id").agg(F.count("*").alias("total"))
+    # Reading 0 has placeholders for names, reading 1 doesn't.
+    read = items.select("item_id", F.posexplode(F.array("item_words", F.transform("item_words", F.lower))).alias("reading", "read"))
+    plain = F.filter(F.slice("read", F.col("at") + 1, window), lambda w: ~F.startswith(_template(w), F.lit("<")))
+    windows = _windows(read.withColumn("words", F.col("read")), window).where(F.size(plain) * 2 >= window)
+    windows = windows.select("item_id", "reading", F.col("at").alias("item_at"), "code")
+    totals = windows.groupBy("item_id", "reading").agg(F.count("*").alias("total"))
     if windows.count() <= BROADCAST_ROWS:
         windows = F.broadcast(windows)
 
     known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     places = _windows(known.select("doc_id", _words(F.col("text")).alias("words")), window)
     # The first place of each window of the item in the document.
-    hits = places.join(windows, "code").groupBy("doc_id", "item_id", "item_at").agg(F.min("at").alias("at"))
+    hits = places.join(windows, "code").groupBy("doc_id", "item_id", "reading", "item_at").agg(F.min("at").alias("at"))
     pairs = (
-        hits.groupBy("doc_id", "item_id")
+        hits.groupBy("doc_id", "item_id", "reading")
         .agg(F.count("*").alias("found"), F.collect_list(F.struct("item_at", "at")).alias("places"))
-        .join(totals, "item_id")
+        .join(totals, ["item_id", "reading"])
         .withColumn("share", F.col("found") / F.col("total"))
         .where(F.col("share") >= least_share)
     )
@@ -73,7 +77,9 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: in
     offsets = F.sequence(F.lit(0), F.lit(window - 1))
 
     def slots_of(words: Column) -> Column:
-        value = lambda p, k: F.struct(F.get("item_words", p["item_at"] + k).alias("item"), F.get(words, p["at"] + k).alias("document"))
+        value = lambda p, k: F.struct(
+            F.get("item_words", p["item_at"] + k).alias("item"), F.lower(F.get(words, p["at"] + k)).alias("document")
+        )
         pairs = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(offsets, lambda k: value(p, k)))))
         return F.filter(pairs, lambda s: F.startswith(_template(s["item"]), F.lit("<")))
 
@@ -83,7 +89,7 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: in
         texts.withColumn("slots", slots)
         .where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"]))))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.max(F.size(F.filter("slots", lambda s: s["item"] != s["document"]))).alias("exchanged"))
+        .agg(F.max("share").alias("share"), F.max(F.size(F.filter("slots", lambda s: F.lower(s["item"]) != s["document"]))).alias("exchanged"))
     )
 
 

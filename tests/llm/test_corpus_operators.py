@@ -113,10 +113,10 @@ def test_benchmark_items_are_found_with_other_values(spark):
     item = "On Monday Anna drives 120 km to visit Peter and then Anna walks 3 km along the old canal before dinner"
     changed = item.replace("Anna", "Maria").replace("120", "75").replace("Peter", "Paul")
     mixed = item.replace("Anna drives", "Maria drives").replace("120", "75")
-    texts = [f"{prose(1, 30)} {item} {prose(2, 30)}", f"{prose(3, 30)} {changed}", f"{prose(4, 30)} {mixed}", prose(5, 200), None, ""]
+    texts = [f"{prose(1, 30)} {item} {prose(2, 30)}", f"{prose(3, 30)} {changed}", f"{prose(4, 30)} {mixed}", prose(5, 200), None, "", item.upper(), prose(6, 9) + item.lower()]
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
     found = {r.doc_id: r.exchanged for r in decontamination.find_benchmark_copies(table(spark, texts), benchmark).collect()}
-    assert found == {0: 0, 1: 3}
+    assert found == {0: 0, 1: 3, 6: 0, 7: 0}
     assert {r.doc_id for r in decontamination.drop_benchmark_copies(table(spark, texts), benchmark).collect()} == {2, 3, 4, 5}
 
 
