@@ -125,7 +125,7 @@ class MergeAutomaton:
 class Tokenizer:
     """A byte-level vocabulary: encodes texts to ids and decodes ids to texts."""
 
-    def __init__(self, spec: dict, cache_words: int = 1_000_000):
+    def __init__(self, spec: dict, cache_words: int = 300_000):
         """`spec`: the content of a tokenizer's JSON file; `cache_words`: words whose ids are remembered."""
         letters, vocabulary = byte_letters(), spec["model"]["vocab"]
         added = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
@@ -164,7 +164,13 @@ class Tokenizer:
         they follow the labels that begin there and mark the places where an arc ends.
         """
         if self._children is None:
-            self._children = self.trie.children()
+            # Most nodes are leaves, which share one row without children.
+            above, letters = self.trie.parents[1:], self.trie.letters[1:]
+            inner = np.unique(above)
+            self._row = np.zeros(len(above) + 1, np.int32)
+            self._row[inner] = np.arange(1, len(inner) + 1)
+            self._children = np.zeros((len(inner) + 1, 256), np.int32)
+            self._children[self._row[above], letters] = np.arange(1, len(above) + 1)
         order = np.argsort(starts - ends, kind="stable")
         starts, sizes = starts[order], (ends - starts)[order]
         slots = np.cumsum(sizes + 1) - sizes - 1
@@ -174,7 +180,7 @@ class Tokenizer:
             states = self.automaton.leads_to[last[slots[rows] + offset]] if offset else np.zeros(len(rows), np.int32)
             nodes, place = np.zeros(len(rows), np.int32), offset
             while len(rows):
-                nodes = self._children[nodes, data[starts[rows] + place]]
+                nodes = self._children[self._row[nodes], data[starts[rows] + place]]
                 place += 1
                 ends_label = np.flatnonzero(self.trie.items[nodes] >= 0)
                 tokens = self.trie.items[nodes[ends_label]]

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 4 << 20
+HASH_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -53,9 +54,14 @@ def powers(count: int) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
     """Hashes of the spans of bytes that begin at `starts`, each up to the next; bytes with code 0 don't count at an end."""
-    sizes = np.diff(starts, append=len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, sizes)
-    return mix(np.add.reduceat(codes[data[starts[0] :]] * powers(int(sizes.max()))[place], starts - starts[0]))
+    ends, sums = np.append(starts[1:], len(data)), []
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(starts[0], len(data), HASH_BYTES)), len(starts)))
+    # About HASH_BYTES at a time, as each byte takes up several numbers of eight bytes here.
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        sizes, first = ends[a:b] - starts[a:b], starts[a]
+        place = np.arange(first, ends[b - 1]) - np.repeat(starts[a:b], sizes)
+        sums.append(np.add.reduceat(codes[data[first : ends[b - 1]]] * powers(int(sizes.max()))[place], starts[a:b] - first))
+    return mix(np.concatenate(sums))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
