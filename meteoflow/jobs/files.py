@@ -9,7 +9,7 @@ from meteoflow.sources import tables
 
 _BASE = "regexp_extract(path, '[^/]*$')"
 _DATA_FILES = f"(SELECT path, {_BASE} AS name, size_bytes FROM raw_files WHERE ends_with({_BASE}, '.parquet'))"
-_LEDGER = "(SELECT line_no, regexp_replace(file_path, '\\r+$', '') AS file_path FROM processed_ledger)"
+LEDGER = "(SELECT line_no, regexp_replace(file_path, '\\r+$', '') AS file_path FROM processed_ledger)"
 
 
 def discover_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def unprocessed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 UNPROCESSED_FILES_SQL = f"""
 SELECT path, name FROM {_DATA_FILES} f
-WHERE NOT EXISTS (SELECT 1 FROM {_LEDGER} l WHERE l.file_path = f.name)"""
+WHERE NOT EXISTS (SELECT 1 FROM {LEDGER} l WHERE l.file_path = f.name)"""
 
 
 def update_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def update_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UPDATE_LEDGER_SQL = f"""
-SELECT file_path FROM {_LEDGER}
+SELECT file_path FROM {LEDGER}
 UNION
 SELECT name FROM ({UNPROCESSED_FILES_SQL})"""
 
@@ -75,7 +75,7 @@ def ledger_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 LEDGER_REPEATS_SQL = f"""
 SELECT file_path, count(*) AS lines, min(line_no) AS first_line, max(line_no) AS last_line
-FROM {_LEDGER} GROUP BY file_path HAVING count(*) > 1"""
+FROM {LEDGER} GROUP BY file_path HAVING count(*) > 1"""
 
 
 def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LEDGER_ORPHANS_SQL = f"""
-SELECT file_path, count(*) AS lines FROM {_LEDGER} l
+SELECT file_path, count(*) AS lines FROM {LEDGER} l
 WHERE NOT EXISTS (SELECT 1 FROM {_DATA_FILES} f WHERE f.name = l.file_path)
 GROUP BY file_path"""
 

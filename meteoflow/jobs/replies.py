@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoflow.jobs.sqlparts import REPLY_OUTCOMES, date_of_text, utc_day
+from meteoflow.jobs.sqlparts import REPLY_OUTCOMES, date_of_text, hourly_grid, local_minute, utc_day
 from meteoflow.operators import replies as ops
 from meteoflow.operators import reply_reports as rep
+from meteoflow.operators.serving_reports import hourly_grid_fill
 from meteoflow.plans.load import land_raw_responses as land
 from meteoflow.schemas import LANDED_SCHEMA, REPLIES_SCHEMA, REPLY_LEAVES, flat_name
 from meteoflow.session import run_folder
@@ -209,6 +210,20 @@ FROM poll_targets t LEFT JOIN (
   FROM ({REPLY_OUTCOMES}) GROUP BY target_id) o ON o.target_id = t.target_id"""
 
 
+def hourly_grid_fill_by_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete hourly temperatures of each polling target, whatever the name that its place resolved to."""
+    return hourly_grid_fill(ops.target_readings(tables.api_responses(spark, folder)), "target_id")
+
+
+HOURLY_GRID_FILL_BY_TARGET_SQL = hourly_grid(f"""(
+  SELECT target_id, "localtime", temperature_c FROM (
+    SELECT target_id, seq, {local_minute("(j ->> '$.location.localtime')")} AS "localtime",
+           CAST(j ->> '$.current.temp_c' AS DOUBLE) AS temperature_c
+    FROM {_ACCEPTED})
+  WHERE "localtime" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY target_id, "localtime" ORDER BY seq) = 1)""", "target_id")
+
+
 def _transport(spark: SparkSession) -> fetch.Transport:
     """HTTP transport from `spark.meteoflow.weather.url` and `.key`; without a URL every request fails as transport."""
     url = spark.conf.get("spark.meteoflow.weather.url", None)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.jobs.sqlparts import REASONS_LIST, SERVING_ROWS
+from meteoflow.jobs.sqlparts import REASONS_LIST, SERVING_ROWS, hourly_grid
 from meteoflow.operators import observations as obs
 from meteoflow.operators import serving_reports as rep
 from meteoflow.operators.forecast import forecast_next_hour
+from meteoflow.operators.places import neighbour_temperatures
 from meteoflow.sources import tables
 
 _COLS = ('location, region, country, lat, lon, "localtime", temperature_c, temperature_f, feelslike_c, '
@@ -191,16 +192,7 @@ def hourly_grid_fill(spark: SparkSession, folder: str) -> DataFrame:
     return rep.hourly_grid_fill(tables.weather_readings(spark, folder))
 
 
-HOURLY_GRID_FILL_SQL = """
-WITH span AS (SELECT location, date_trunc('hour', min("localtime")) AS h0, date_trunc('hour', max("localtime")) AS h1
-              FROM weather_readings GROUP BY location),
-grid AS (SELECT location, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour FROM span),
-seen AS (SELECT DISTINCT location, date_trunc('hour', "localtime") AS hour FROM weather_readings),
-temps AS (SELECT location, "localtime", temperature_c FROM weather_readings WHERE temperature_c IS NOT NULL),
-g AS (SELECT location, hour, hour + INTERVAL 1 HOUR AS hour_end FROM grid)
-SELECT g.location, g.hour, t.temperature_c, s.location IS NOT NULL AS observed
-FROM g ASOF LEFT JOIN temps t ON g.location = t.location AND g.hour_end > t."localtime"
-LEFT JOIN seen s ON s.location = g.location AND s.hour = g.hour"""
+HOURLY_GRID_FILL_SQL = hourly_grid("weather_readings", "location")
 
 
 def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,6 +210,22 @@ SELECT location, "localtime", temperature_c, z FROM (
 WHERE abs(z) > 3"""
 
 
+def neighbour_temperature_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each place's daily mean temperature beside that of the places within 50 km."""
+    return neighbour_temperatures(tables.weather_readings(spark, folder))
+
+
+NEIGHBOUR_TEMPERATURE_CHECK_SQL = """
+WITH d AS (SELECT location, lat, lon, date, avg(temperature_c) AS avg_c FROM weather_readings
+           WHERE lat IS NOT NULL AND lon IS NOT NULL AND date IS NOT NULL AND temperature_c IS NOT NULL
+           GROUP BY location, lat, lon, date)
+SELECT a.location, a.lat, a.lon, a.date, a.avg_c, count(b.avg_c) AS neighbours, avg(b.avg_c) AS neighbour_avg_c
+FROM d a LEFT JOIN d b ON a.date = b.date AND (a.location <> b.location OR a.lat <> b.lat OR a.lon <> b.lon)
+  AND 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+      + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 50
+GROUP BY a.location, a.lat, a.lon, a.date, a.avg_c"""
+
+
 def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per country, approximate 10th, 50th and 90th temperature percentiles."""
     return rep.approx_temperature_quantiles(tables.weather_readings(spark, folder))

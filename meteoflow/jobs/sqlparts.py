@@ -27,7 +27,7 @@ SERVING_ROWS = f"""
          location_country AS country, location_lat AS lat, location_lon AS lon,
          {local_minute('location_localtime')} AS "localtime",
          current_temp_c AS temperature_c, current_temp_f AS temperature_f,
-         current_feelslike_c AS feelslike_c, current_feelslike_f AS feelslike_f, date, landed_at
+         current_feelslike_c AS feelslike_c, current_feelslike_f AS feelslike_f, date, landed_at, location_localtime_epoch
   FROM raw_snapshots"""
 
 REASONS_LIST = """list_filter([
@@ -64,3 +64,18 @@ REPLY_OUTCOMES = f"""
 
 def utc_day(col: str) -> str:
     return f"CAST(timezone('UTC', {col}) AS DATE)"
+
+
+def hourly_grid(readings: str, key: str) -> str:
+    """DuckDB query: every hour between a key's first and last reading, with the latest temperature."""
+    return f"""
+WITH readings AS (SELECT {key}, "localtime", temperature_c FROM {readings}),
+span AS (SELECT {key}, date_trunc('hour', min("localtime")) AS h0, date_trunc('hour', max("localtime")) AS h1
+         FROM readings GROUP BY {key}),
+grid AS (SELECT {key}, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour FROM span),
+seen AS (SELECT DISTINCT {key}, date_trunc('hour', "localtime") AS hour FROM readings),
+temps AS (SELECT * FROM readings WHERE temperature_c IS NOT NULL),
+g AS (SELECT {key}, hour, hour + INTERVAL 1 HOUR AS hour_end FROM grid)
+SELECT g.{key}, g.hour, t.temperature_c, s.{key} IS NOT NULL AS observed
+FROM g ASOF LEFT JOIN temps t ON g.{key} = t.{key} AND g.hour_end > t."localtime"
+LEFT JOIN seen s ON s.{key} = g.{key} AND s.hour = g.hour"""

@@ -86,12 +86,15 @@ def split_constraints(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.size("reasons") == 0).drop("reasons"), tagged.where(F.size("reasons") > 0)
 
 
-def first_per_key(rows: DataFrame, order: list[str] | None = None, keep_order_cols: bool = True) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, order: list[str] | None = None, keep_order_cols: bool = True, lineage: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per (localtime, location): the values of the row that sorts first by `order`.
 
     An aggregate of `min(struct(order..., values...))` instead of a ranking window: it
     combines partially before the shuffle, so a hot key never gathers all its rows in one
-    task. `order` defaults to `ARRIVAL_ORDER` (the columns of it that `rows` holds).
+    task. `order` defaults to `ARRIVAL_ORDER` (the columns of it that `rows` holds); `lineage`
+    names columns of the order to return as well.
     """
     order = order or [c for c in ARRIVAL_ORDER if c in rows.columns]
     values = [c for c in SERVING_COLUMNS if c not in SERVING_KEY]
@@ -100,7 +103,21 @@ def first_per_key(rows: DataFrame, order: list[str] | None = None, keep_order_co
     cols = [F.col(f"_best.{c}").alias(c) if c not in SERVING_KEY else F.col(c) for c in SERVING_COLUMNS]
     if keep_order_cols:
         cols += [F.col(f"_best.{o}").alias(o) for o in order[:1]]
-    return out.select(*cols)
+    return out.select(*cols, *[F.col(f"_best.{c}").alias(c) for c in lineage])
+
+
+def unmerged_history(raw: DataFrame) -> DataFrame:
+    """Valid serving rows with `utc_minute`, one per place (name and coordinates), local minute and UTC minute.
+
+    The serving key merges towns of one name, and polls an hour apart when clocks go back; here each
+    keeps its row. The first-arrived row of a key counts.
+    """
+    key, epoch = ["location", "lat", "lon", "localtime", "utc_minute"], F.col("location_localtime_epoch")
+    timed = raw.withColumn("utc_minute", F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(60))))
+    valid, _ = split_constraints(serving_rows(timed, (*ARRIVAL_ORDER, "utc_minute")))
+    values = [c for c in SERVING_COLUMNS if c not in key]
+    first = valid.groupBy(*key).agg(F.min(F.struct(*ARRIVAL_ORDER, *values)).alias("first"))
+    return first.select(*[f"first.{c}" if c in values else c for c in SERVING_COLUMNS], "utc_minute")
 
 
 def keyed_rows(raw: DataFrame) -> DataFrame:

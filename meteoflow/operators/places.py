@@ -126,3 +126,30 @@ def merge_nearby_places(raw: DataFrame, within_km: float = 2.0) -> DataFrame:
         F.col("id.location").alias("location"), F.col("id.lat").alias("lat"), F.col("id.lon").alias("lon"),
         F.col("label.location").alias("cluster"), "cluster_places",
     )
+
+
+def neighbour_temperatures(serving: DataFrame, within_km: float = 50.0) -> DataFrame:
+    """Daily mean temperature of each station and of the other stations within `within_km` on that date.
+
+    A station is a distinct (location, lat, lon). Stations fall into cells of a 3-D grid over the unit
+    sphere, as wide as the chord of `within_km`, so neighbours lie in the same or an adjacent cell.
+    Readings are averaged by station and date before they meet their neighbours'.
+    """
+    known = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("date").isNotNull() & F.col("temperature_c").isNotNull()
+    station = F.struct("location", "lat", "lon").alias("station")
+    daily = serving.where(known).groupBy(station, "date").agg(F.avg("temperature_c").alias("avg_c"))
+    edge = 2.0 * math.sin(within_km / (2.0 * EARTH_RADIUS_KM)) * (1.0 + 1e-9)
+    at = [F.floor(c / edge) for c in _unit_vector(F.col("station.lat"), F.col("station.lon"))]
+    cells = daily.select("station").distinct().select("station", *[c.alias(f"c{i}") for i, c in enumerate(at)])
+    probes = cells.withColumnRenamed("station", "other")
+    for i in range(3):
+        probes = probes.withColumn(f"c{i}", F.explode(F.sequence(F.col(f"c{i}") - 1, F.col(f"c{i}") + 1)))
+    distance = haversine_km(F.col("station.lat"), F.col("station.lon"), F.col("other.lat"), F.col("other.lon"))
+    near = cells.join(probes, ["c0", "c1", "c2"]).where((F.col("station") != F.col("other")) & (distance <= within_km))
+    others = daily.select(F.col("station").alias("other"), "date", F.col("avg_c").alias("other_c"))
+    around = near.select("station", "other").join(others, "other").groupBy("station", "date").agg(
+        F.count("*").alias("neighbours"), F.avg("other_c").alias("neighbour_avg_c")
+    )
+    return daily.join(around, ["station", "date"], "left").select(
+        "station.*", "date", "avg_c", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "neighbour_avg_c"
+    )

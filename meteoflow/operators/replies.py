@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions import reply
-from meteoflow.functions.timefmt import date_of_text, lenient_local_date
+from meteoflow.functions.timefmt import date_of_text, lenient_local_date, parse_local_minute
 from meteoflow.schemas import REPLY_LEAVES
 
 
@@ -74,6 +74,18 @@ def landed_rows(classified: DataFrame) -> DataFrame:
     return flat.withColumn("date", date_of_text(F.col("location_localtime")))
 
 
+def target_readings(replies: DataFrame) -> DataFrame:
+    """One reading per polling target and local minute, from its first accepted reply: target_id, localtime, temperature_c."""
+    rows = classify_replies(replies).where(F.col("reason").isNull()).select(
+        "target_id", "seq",
+        parse_local_minute(F.try_variant_get("_v", "$.location.localtime", "string")).alias("localtime"),
+        reply.typed_leaf(F.col("_v"), "current.temp_c", "double").alias("temperature_c"),
+    )
+    first = F.min(F.struct("seq", "temperature_c")).alias("first")
+    readings = rows.where(F.col("localtime").isNotNull()).groupBy("target_id", "localtime").agg(first)
+    return readings.select("target_id", "localtime", "first.temperature_c")
+
+
 def quarantined_replies(classified: DataFrame) -> DataFrame:
     """Rejected rows of `classify_replies` output with their reason, for the quarantine table."""
     return classified.where(F.col("reason").isNotNull()).select(

@@ -149,22 +149,22 @@ def poll_gaps(serving: DataFrame, hours: float = 6.0) -> DataFrame:
     )
 
 
-def hourly_grid_fill(serving: DataFrame) -> DataFrame:
-    """Every wall-clock hour between a place's first and last reading, last temperature carried forward.
+def hourly_grid_fill(readings: DataFrame, key: str = "location") -> DataFrame:
+    """Every wall-clock hour between a key's first and last reading, last temperature carried forward.
 
-    Readings are first reduced to one row per (place, hour), so the carry-forward window per
-    place holds one row per hour of its time span, however often the place is polled.
+    Readings are first reduced to one row per (key, hour), so the carry-forward window per
+    key holds one row per hour of its time span, however often it is polled.
     """
     t = F.col("temperature_c")
-    hourly = serving.groupBy("location", hour_of(F.col("localtime")).alias("hour")).agg(
+    hourly = readings.groupBy(key, hour_of(F.col("localtime")).alias("hour")).agg(
         F.max(F.when(t.isNotNull(), F.struct(F.col("localtime"), t))).alias("last"),
-    ).select("location", "hour", F.col("last.temperature_c").alias("hour_temp"), F.lit(True).alias("observed"))
-    span = hourly.groupBy("location").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
-    grid = span.select("location", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    filled = grid.join(hourly, ["location", "hour"], "left")
-    w = Window.partitionBy("location").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    ).select(key, "hour", F.col("last.temperature_c").alias("hour_temp"), F.lit(True).alias("observed"))
+    span = hourly.groupBy(key).agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
+    grid = span.select(key, F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    filled = grid.join(hourly, [key, "hour"], "left")
+    w = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
-        "location", "hour",
+        key, "hour",
         F.last("hour_temp", ignorenulls=True).over(w).alias("temperature_c"),
         F.coalesce("observed", F.lit(False)).alias("observed"),
     )

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoflow.operators.files import ledger_names, unprocessed_files
+from meteoflow.functions.names import base_name
+from meteoflow.operators.files import ledger_names, ledger_set, unprocessed_files
 from meteoflow.operators.observations import first_per_key, serving_rows, split_constraints, stored_keys_near
 from meteoflow.operators.replies import classify_replies, landed_rows, quarantined_replies
 from meteoflow.schemas import LANDED_SCHEMA, SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
@@ -159,6 +160,24 @@ def incremental_load(
     return new
 
 
+def recover_lost_rows(raw: DataFrame, ledger: DataFrame, serving_root: str) -> DataFrame:
+    """Append the valid rows that the serving table lacks although the ledger lists their file.
+
+    Rows get lost when a load stops after its file was recorded, or when two files share a base
+    name. Returns the appended rows with the `source_file` of each; a second call appends nothing.
+    """
+    spark = raw.sparkSession
+    checkpoint_root(spark)
+    listed = ledger_set(ledger).select(F.col("file_path").alias("_name"))
+    handled = raw.join(listed, base_name(F.col("source_file")) == F.col("_name"), "left_semi")
+    valid, _ = split_constraints(serving_rows(handled))
+    firsts = first_per_key(valid, keep_order_cols=False, lineage=("source_file",)).checkpoint()
+    stored = stored_keys_near(firsts, read_serving(spark, serving_root))
+    lost = firsts.join(stored, SERVING_KEY, "left_anti").select(*SERVING_COLUMNS, "source_file").checkpoint()
+    append_serving(lost, serving_root)
+    return lost
+
+
 def backfill_date_range(raw: DataFrame, serving_root: str, start: str, end: str) -> DataFrame:
     """Rebuild the serving partitions of local dates `start`..`end` from the whole raw zone.
 

@@ -87,6 +87,7 @@ SERVING_SCHEMA = T.StructType(
 )
 SERVING_COLUMNS: list[str] = SERVING_SCHEMA.fieldNames()
 SERVING_KEY: list[str] = ["localtime", "location"]
+HISTORY_SCHEMA = T.StructType([*SERVING_SCHEMA.fields, T.StructField("utc_minute", T.TimestampType())])
 
 # Serving column <- raw-zone column; values are copied, never recomputed.
 SERVING_FROM_RAW: dict[str, str] = {
