@@ -17,6 +17,7 @@ PUNCTUATION = ".,;:!?()[]{}\"'`*_<>|“”„«»¿¡…-"
 UNITS = "mm cm m km g kg t ml l s min h mph km/h % $ € £ usd eur hours minutes seconds days miles feet inches pounds dollars euros".split()
 # Rows of benchmark windows that are small enough to send to every executor.
 BROADCAST_ROWS = 1_000_000
+PAIR = ["doc_id", "item_id", "reading"]
 
 
 def _words(text: Column) -> Column:
@@ -44,12 +45,55 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("*", F.posexplode(whole).alias("at", "code")).drop("_codes", "_hashes")
 
 
+def _count_windows(hits: str) -> Column:
+    """How many windows of the item an array of hits has."""
+    return F.size(F.array_distinct(F.col(hits)["item_at"]))
+
+
+def _first_of_each(hits: Column) -> Column:
+    """The lowest hit of each window of the item; `item_at` is the hits' first field."""
+    # The array of one element binds the sorted hits, which are then sorted once.
+    first = lambda s: F.filter(s, lambda h, i: (i == 0) | (F.get(s, i - 1)["item_at"] != h["item_at"]))
+    return F.transform(F.array(F.array_sort(hits)), first)[0]
+
+
+def _copies(pairs: DataFrame, least: Column) -> DataFrame:
+    """Replace `hits` by `copies`: for each copy of the item in the document, a place for each window found.
+
+    Windows of one copy have the same shift (place in the document less place in the item) until a word is
+    added or left out. So each shift takes its own hits, and from shifts less than an item away those
+    that keep the item's order. What is scattered over the document counts as a copy too, by first places.
+    """
+    # Shifts meet in bands as wide as the item, each with the bands beside it, so that many copies take time in proportion.
+    # The band null has the whole document and no shift: all its hits are as near, so the first places are taken.
+    hits = pairs.select(*PAIR, "total", "length", F.explode("hits").alias("hit")).withColumn("shift", F.col("hit.at") - F.col("hit.item_at"))
+    own = F.floor(F.col("shift") / F.col("length"))
+    near = hits.select("*", own.alias("own"), F.explode(F.array(F.lit(None), own - 1, own, own + 1)).alias("band"))
+    near = near.groupBy(*PAIR, "total", "length", "band").agg(
+        F.collect_list(F.struct("hit.item_at", "hit.at", "shift")).alias("near"),
+        F.collect_set(F.when(F.col("own") == F.col("band"), F.col("shift"))).alias("shifts"),
+    )
+    near = near.where(_count_windows("near") >= least).withColumn("shift", F.explode_outer("shifts")).where("shift is not null or band is null")
+    near = near.withColumn("on", F.filter("near", lambda h: h["shift"] == F.col("shift"))["item_at"])
+
+    def in_order(hit: Column) -> Column:
+        """Whether no window of the shift lies between the hit's window and the one that the shift has at its place."""
+        ends = hit["item_at"], hit["at"] - F.col("shift")
+        return ~F.exists("on", lambda g: g.between(F.least(*ends), F.greatest(*ends)))
+
+    away = lambda h: F.coalesce(F.abs(h["shift"] - F.col("shift")), F.lit(0))
+    kept = F.filter("near", lambda h: (away(h) == 0) | ((away(h) < F.col("length")) & in_order(h)))
+    nearest = _first_of_each(F.transform(kept, lambda h: F.struct(h["item_at"].alias("item_at"), away(h).alias("away"), h["at"].alias("at"))))
+    copies = near.select(*PAIR, "total", "length", F.transform(nearest, lambda h: F.struct(h["item_at"].alias("item_at"), h["at"].alias("at"))).alias("copy"))
+    return copies.where(F.size("copy") >= least).groupBy(*PAIR, "total").agg(F.collect_set("copy").alias("copies"))
+
+
 def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: doc_id, item_id, share, exchanged.
 
     `share` is the part of the item's windows found in the document, `least_share` or more; `exchanged` says
-    how many of its values differ there. A pair counts only if no value of the item stands for two values
-    of the document; letter case makes no difference. Windows with more placeholders than words would match by
+    how many of its values differ there. Each copy in a document is judged on its own, and the fullest counts:
+    no value of the item may stand for two values of the copy; letter case makes no difference. Windows with more placeholders than words would match by
     chance and aren't used, nor are items without a usable window. Null and empty texts match nothing; repeated rows count once.
     """
     items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("item_words")).distinct()
@@ -58,38 +102,37 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: in
     plain = F.filter(F.slice("read", F.col("at") + 1, window), lambda w: ~F.startswith(_template(w), F.lit("<")))
     windows = _windows(read.withColumn("words", F.col("read")), window).where(F.size(plain) * 2 >= window)
     windows = windows.select("item_id", "reading", F.col("at").alias("item_at"), "code")
-    totals = windows.groupBy("item_id", "reading").agg(F.count("*").alias("total"))
+    totals = windows.groupBy("item_id", "reading").agg(F.count("*").alias("total"), (F.max("item_at") + 1).alias("length"))
     if windows.count() <= BROADCAST_ROWS:
         windows = F.broadcast(windows)
 
     known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     places = _windows(known.select("doc_id", _words(F.col("text")).alias("words")), window)
-    # The first place of each window of the item in the document.
-    hits = places.join(windows, "code").groupBy("doc_id", "item_id", "reading", "item_at").agg(F.min("at").alias("at"))
-    pairs = (
-        hits.groupBy("doc_id", "item_id", "reading")
-        .agg(F.count("*").alias("found"), F.collect_list(F.struct("item_at", "at")).alias("places"))
-        .join(totals, ["item_id", "reading"])
-        .withColumn("share", F.col("found") / F.col("total"))
-        .where(F.col("share") >= least_share)
-    )
-    texts = pairs.join(known, "doc_id").join(items, "item_id")
+    hits = places.join(windows, "code").groupBy(*PAIR).agg(F.collect_set(F.struct("item_at", "at")).alias("hits")).join(totals, PAIR[1:])
+    least = F.col("total") * least_share
+    texts = _copies(hits.where(_count_windows("hits") >= least), least).join(known, "doc_id").join(items, "item_id")
     offsets = F.sequence(F.lit(0), F.lit(window - 1))
 
-    def slots_of(words: Column) -> Column:
+    def slots_of(words: Column, copy: Column) -> Column:
         value = lambda p, k: F.struct(
             F.get("item_words", p["item_at"] + k).alias("item"), F.lower(F.get(words, p["at"] + k)).alias("document")
         )
-        pairs = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(offsets, lambda k: value(p, k)))))
+        pairs = F.array_distinct(F.flatten(F.transform(copy, lambda p: F.transform(offsets, lambda k: value(p, k)))))
         return F.filter(pairs, lambda s: F.startswith(_template(s["item"]), F.lit("<")))
 
     # The array of one element binds the words, which are then split once and not for every slot.
-    slots = F.transform(F.array(_words(F.col("text"))), slots_of)[0]
+    judged = F.transform(
+        F.array(_words(F.col("text"))),
+        lambda words: F.transform("copies", lambda c: F.struct((F.size(c) / F.col("total")).alias("share"), slots_of(words, c).alias("slots"))),
+    )[0]
+    exchanged = F.size(F.filter("copy.slots", lambda s: F.lower(s["item"]) != s["document"]))
     return (
-        texts.withColumn("slots", slots)
-        .where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"]))))
+        texts.select(*PAIR, F.explode(judged).alias("copy"))
+        .where(F.size("copy.slots") == F.size(F.array_distinct(F.transform("copy.slots", lambda s: s["item"]))))
+        .groupBy(*PAIR)
+        .agg(F.max(F.struct("copy.share", (-exchanged).alias("kept"))).alias("best"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.max(F.size(F.filter("slots", lambda s: F.lower(s["item"]) != s["document"]))).alias("exchanged"))
+        .agg(F.max("best.share").alias("share"), F.max(-F.col("best.kept")).alias("exchanged"))
     )
 
 

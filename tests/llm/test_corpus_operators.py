@@ -120,6 +120,20 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert {r.doc_id for r in decontamination.drop_benchmark_copies(table(spark, texts), benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_each_copy_of_a_benchmark_item_is_judged_on_its_own(spark):
+    trains = "The first train leaves the old station at 7 in the morning and the second train leaves the old station at 9 in the evening, how long is the wait"
+    walk = "On Monday Anna drives 120 km to visit Peter and then Anna walks 3 km along the old canal before dinner"
+    part = " ".join(walk.split()[:12]).replace("120", "75").replace("Anna", "Maria")
+    texts = [
+        trains, trains.replace("and the second", "and then the second"), f"{part} {walk}", f"{part} {prose(1, 90)} {walk}",
+        f"{walk.replace('120', '75')} {walk}", f"{part} {prose(1, 9)} {walk.replace('Anna drives', 'Maria drives')}",
+    ]
+    benchmark = spark.createDataFrame([(1, trains), (2, walk)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.share, r.exchanged) for r in decontamination.find_benchmark_copies(table(spark, texts), benchmark).collect()}
+    assert found.pop((1, 1))[1] == 0
+    assert found == {(0, 1): (1, 0), (2, 2): (1, 0), (3, 2): (1, 0), (4, 2): (1, 0)}
+
+
 @pytest.mark.parametrize("total", [0, 1, 2, 7, 1000])
 def test_shards_are_even_and_gapless(spark, total):
     rows = sharding.assign_shards(table(spark, [str(i) for i in range(total)]), shards=5).collect()
