@@ -36,13 +36,39 @@ def _template(word: Column) -> Column:
     )
 
 
+def _runs(codes: str, size: int) -> Column:
+    """Hashes of every run of `size` codes of an array."""
+    hashes = F.transform(codes, lambda _, i: F.xxhash64(*[F.get(codes, i + k) for k in range(size)]))
+    return F.slice(hashes, 1, F.greatest(F.size(codes) - size + 1, F.lit(0)))
+
+
 def _windows(texts: DataFrame, size: int) -> DataFrame:
     """Replace `words` by a row for each of their windows: its place `at` and the hash `code` of its templates."""
     codes = F.transform("words", lambda w: F.xxhash64(_template(w)))
-    hashes = F.transform("_codes", lambda _, i: F.xxhash64(*[F.get("_codes", i + k) for k in range(size)]))
-    texts = texts.withColumn("_codes", codes).drop("words").withColumn("_hashes", hashes)
-    whole = F.slice("_hashes", 1, F.greatest(F.size("_hashes") - size + 1, F.lit(0)))
-    return texts.select("*", F.posexplode(whole).alias("at", "code")).drop("_codes", "_hashes")
+    texts = texts.withColumn("_codes", codes).drop("words")
+    return texts.select("*", F.posexplode(_runs("_codes", size)).alias("at", "code")).drop("_codes")
+
+
+def _word_for_word(documents: DataFrame, items: DataFrame, window: int) -> DataFrame | None:
+    """Pairs doc_id, item_id where the document holds all words of the item in a row; None without items.
+
+    Both meet by the hash of the item's first words, `window` at most, and are then compared whole.
+    """
+    lower = lambda words: F.transform(words, F.lower)
+    codes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    items = items.select("item_id", lower("item_words").alias("item_words"), F.least(F.size("item_words"), F.lit(window)).alias("size"))
+    counts = {row["size"]: row["count"] for row in items.groupBy("size").count().collect()}
+    if not counts:
+        return None
+    first = F.coalesce(*[F.when(F.col("size") == size, F.get(_runs("codes", size), F.lit(0))) for size in counts])
+    items = items.withColumn("codes", codes("item_words")).select("item_id", "item_words", first.alias("code"))
+    if sum(counts.values()) <= BROADCAST_ROWS:
+        items = F.broadcast(items)
+    runs = documents.select("doc_id", codes(lower(_words(F.col("text")))).alias("codes"))
+    runs = runs.select("doc_id", F.explode(F.array_distinct(F.flatten(F.array(*[_runs("codes", size) for size in counts])))).alias("code"))
+    spaced = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    found = runs.join(items, "code").select("doc_id", "item_id", spaced("item_words").alias("item")).join(documents, "doc_id")
+    return found.where(F.contains(spaced(lower(_words(F.col("text")))), F.col("item"))).select("doc_id", "item_id")
 
 
 def _count_windows(hits: str) -> Column:
@@ -93,8 +119,10 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: in
 
     `share` is the part of the item's windows found in the document, `least_share` or more; `exchanged` says
     how many of its values differ there. Each copy in a document is judged on its own, and the fullest counts:
-    no value of the item may stand for two values of the copy; letter case makes no difference. Windows with more placeholders than words would match by
-    chance and aren't used, nor are items without a usable window. Null and empty texts match nothing; repeated rows count once.
+    no value of the item may stand for two values of the copy; letter case makes no difference. Windows with more placeholders than words
+    would match by chance and aren't used. Items without a usable window, such as short questions and lists of
+    names, are found where a document holds all their words in a row; an item of one word is found wherever that
+    word is. Null and empty texts match nothing; repeated rows count once.
     """
     items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("item_words")).distinct()
     # Reading 0 has placeholders for names, reading 1 doesn't.
@@ -126,14 +154,18 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: in
         lambda words: F.transform("copies", lambda c: F.struct((F.size(c) / F.col("total")).alias("share"), slots_of(words, c).alias("slots"))),
     )[0]
     exchanged = F.size(F.filter("copy.slots", lambda s: F.lower(s["item"]) != s["document"]))
-    return (
+    found = (
         texts.select(*PAIR, F.explode(judged).alias("copy"))
         .where(F.size("copy.slots") == F.size(F.array_distinct(F.transform("copy.slots", lambda s: s["item"]))))
         .groupBy(*PAIR)
         .agg(F.max(F.struct("copy.share", (-exchanged).alias("kept"))).alias("best"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("best.share").alias("share"), F.max(-F.col("best.kept")).alias("exchanged"))
+        .select("doc_id", "item_id", "best.share", (-F.col("best.kept")).alias("exchanged"), F.lit(False).alias("exact"))
     )
+    exact = _word_for_word(known, items.where(F.size("item_words") > 0).join(totals.where("reading = 0"), "item_id", "left_anti"), window)
+    if exact is not None:
+        found = found.unionByName(exact.select("*", F.lit(1.0).alias("share"), F.lit(0).alias("exchanged"), F.lit(True).alias("exact")))
+    exchanged = F.when(F.bool_or("exact"), 0).otherwise(F.max("exchanged"))
+    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), exchanged.alias("exchanged"))
 
 
 def drop_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5) -> DataFrame:

@@ -134,6 +134,18 @@ def test_each_copy_of_a_benchmark_item_is_judged_on_its_own(spark):
     assert found == {(0, 1): (1, 0), (2, 2): (1, 0), (3, 2): (1, 0), (4, 2): (1, 0)}
 
 
+def test_benchmark_items_without_a_usable_window_are_found_word_for_word(spark):
+    names = "Anna Peter Maria Paul Clara Hugo Emma Felix Laura Simon"
+    items = ["Who built the Eiffel Tower?", names, "Why?", "?", None]
+    texts = [
+        f"{prose(1, 20)} who built the Eiffel tower? {prose(2, 5)}", "Who built the tall Eiffel Tower", f"Present: {names}.", names.upper(),
+        names.replace("Simon", "Sarah"), "But why, they said", "whys", None, "",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.share, r.exchanged) for r in decontamination.find_benchmark_copies(table(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): (1, 0), (2, 1): (1, 0), (3, 1): (1, 0), (5, 2): (1, 0)}
+
+
 @pytest.mark.parametrize("total", [0, 1, 2, 7, 1000])
 def test_shards_are_even_and_gapless(spark, total):
     rows = sharding.assign_shards(table(spark, [str(i) for i in range(total)]), shards=5).collect()
