@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import bpe, decontamination, language_model, line_dedup, quality, sharding, similar_documents, token_counts, toxicity
+from meteoflow.llm import (
+    bpe,
+    decontamination,
+    language_model,
+    lexical_search,
+    line_dedup,
+    quality,
+    repeated_passages,
+    sharding,
+    similar_documents,
+    token_counts,
+    toxicity,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -79,3 +91,14 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
     )
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.best_matches(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document loses because passages of 35 words or more recur, and a digest of what it keeps."""
+    kept = repeated_passages.drop_repeated_passages(documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -127,3 +127,28 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(size):
         hashes = hashes * _BASE + np.where(where + k < stop, padded[where + k], np.uint64(k))
     return mix(hashes), bounds
+
+
+def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of `size` words within a text, from prefix sums, and the number of the word that each begins with."""
+    starts = np.arange(len(found.hashes) - size + 1 if len(found.hashes) >= size else 0)
+    starts = starts[starts + size <= np.repeat(found.bounds[1:], np.diff(found.bounds))[: len(starts)]]
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(found.hashes * powers(len(found.hashes)))))
+    back = np.full(starts[-1] + 1, pow(int(_BASE), -1, 2**64), np.uint64)
+    back[0] = 1
+    return mix((sums[starts + size] - sums[starts]) * np.multiply.accumulate(back)[starts]), starts
+
+
+def join_words(found: Words, keep: np.ndarray) -> pa.Array:
+    """Texts of the words that `keep` marks, joined by one space; `found` must come from whole texts."""
+    chosen = np.flatnonzero(keep)
+    bounds = np.searchsorted(chosen, found.bounds)
+    sizes = found.ends[chosen] - found.starts[chosen] + 1
+    sizes[bounds[1:][np.diff(bounds) > 0] - 1] -= 1
+    stops = np.cumsum(sizes)
+    data = np.append(found.data, np.uint8(32))[np.arange(stops[-1] if len(stops) else 0) + np.repeat(found.starts[chosen] - stops + sizes, sizes)]
+    data[(stops - 1)[sizes > found.ends[chosen] - found.starts[chosen]]] = 32
+    offsets = np.concatenate(([0], stops))[bounds].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
