@@ -44,6 +44,10 @@ class Vectors(NamedTuple):
         at = np.arange(bounds[-1]) + np.repeat(self.bounds[:-1][rows] - bounds[:-1], sizes)
         return Vectors(self.terms[at], self.values[at], bounds)
 
+    def dense(self, row: int, width: int) -> np.ndarray:
+        span = slice(self.bounds[row], self.bounds[row + 1])
+        return np.bincount(self.terms[span], self.values[span], width)
+
     def times(self, other: np.ndarray) -> np.ndarray:
         """Inner products of all rows, none of which is empty, with a dense vector."""
         return np.add.reduceat(self.values * other[self.terms], self.bounds[:-1])
@@ -68,10 +72,13 @@ class BallTree:
             if parent >= 0:
                 self.below[parent].append(len(centres) - 1)
             if b - a > leaf:
-                far = int(apart.argmax())
-                pivot = np.bincount(inside.terms[inside.bounds[far] : inside.bounds[far + 1]], inside.values[inside.bounds[far] : inside.bounds[far + 1]], width)
-                order[a:b] = order[a:b][np.argsort(inside.times(pivot - centre), kind="stable")]
-                middle = (a + b) // 2
+                one = inside.dense(int(apart.argmax()), width)
+                other = inside.dense(int((norms - 2 * inside.times(one)).argmax()), width)
+                nearer = inside.times(one - other) - (one @ one - other @ other) / 2
+                order[a:b] = order[a:b][np.argsort(nearer, kind="stable")]
+                # Balls of near rows keep radii small; a side with very few rows would make the tree deep.
+                middle = a + int((nearer < 0).sum())
+                middle = middle if min(middle - a, b - middle) >= (b - a) // 8 else (a + b) // 2
                 open_ += [(a, middle, len(centres) - 1), (middle, b, len(centres) - 1)]
         self.rows, self.vectors, self.centres, self.radii = order, vectors.take(order), np.array(centres), np.array(self.radii)
 

@@ -111,7 +111,7 @@ def test_search_leaves_far_balls_unopened():
     rng = np.random.default_rng(2)
     terms = np.concatenate([np.arange(5) + 5 * (i % 64) for i in range(800)])
     vectors = lexical_search.Vectors(terms, rng.integers(900_000, 10**6, len(terms)), np.arange(0, len(terms) + 1, 5))
-    tree = lexical_search.BallTree(vectors, 320, leaf=8)
+    tree = lexical_search.BallTree(vectors, 40, leaf=8)
     opened, times = [], lexical_search.Vectors.times
     lexical_search.Vectors.times = lambda self, other: opened.append(1) or times(self, other)
     try:
@@ -119,11 +119,11 @@ def test_search_leaves_far_balls_unopened():
         scores, names = tree.search(query, counts, np.arange(800), (none, none), 10)
     finally:
         lexical_search.Vectors.times = times
-    dense = np.zeros(320, np.int64)
+    dense = np.zeros(40, np.int64)
     dense[query] = counts
     every = vectors.times(dense)
     assert scores.tolist() == sorted(every.tolist(), reverse=True)[:10] and (every[names] == scores).all()
-    assert len(opened) < 64
+    assert len(opened) < 30
 
 
 def test_empty_tables(spark):
