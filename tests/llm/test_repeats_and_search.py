@@ -109,7 +109,7 @@ def test_search_equals_scoring_every_document(spark, monkeypatch):
 
 def test_search_leaves_far_balls_unopened():
     rng = np.random.default_rng(2)
-    terms = np.concatenate([np.arange(5) + 5 * (i % 64) for i in range(800)])
+    terms = np.concatenate([np.arange(5) + 5 * (i % 8) for i in range(800)])
     vectors = lexical_search.Vectors(terms, rng.integers(900_000, 10**6, len(terms)), np.arange(0, len(terms) + 1, 5))
     tree = lexical_search.BallTree(vectors, 40, leaf=8)
     opened, times = [], lexical_search.Vectors.times
