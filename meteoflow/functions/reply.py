@@ -42,12 +42,14 @@ _LOCALTIME_SCHEMA = LEAF_SCHEMAS[[p for p, _ in REPLY_LEAVES].index("location.lo
 def parse_body(body: Column) -> Column:
     """Body text -> VARIANT, null when the text is not exactly one JSON value.
 
-    Parsing stops after the first value, so the body is parsed as the only element of an array. The array
-    around the result binds it, which keeps the body from being parsed for each use.
+    Parsing stops after the first value, so the body is parsed as the first element of an array whose second
+    is the body's own hash, which no body can bring along: it comes second only if the body ends where its value
+    does. The array around the result binds it, which keeps the body from being parsed for each use.
     """
-    whole = F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
-    element = lambda values, i: F.try_variant_get(values, f"$[{i}]", "variant")
-    return F.transform(whole, lambda values: F.when(element(values, 1).isNull(), element(values, 0)))[0]
+    mark = F.xxhash64(body)
+    whole = F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]"))))
+    ends = lambda values: F.try_variant_get(values, "$[1]", "bigint") == mark
+    return F.transform(whole, lambda values: F.when(ends(values), F.try_variant_get(values, "$[0]", "variant")))[0]
 
 
 def json_path(path: str) -> str:

@@ -182,14 +182,16 @@ def backfill_date_range(raw: DataFrame, serving_root: str, start: str, end: str)
     """Rebuild the serving partitions of local dates `start`..`end` from the whole raw zone.
 
     Ledger and arrival time play no part. Each date in the range is replaced whole; a date
-    that has stored rows but no rebuilt row is emptied. Other dates are untouched. Returns
-    the rebuilt rows.
+    that has stored rows but no rebuilt row is emptied. Other dates, and rows without one, are
+    untouched, and a rebuilt row whose key they hold is left out. Returns the rebuilt rows.
     """
     spark = raw.sparkSession
     checkpoint_root(spark)
     in_range = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     valid, _ = split_constraints(serving_rows(raw.where(in_range)))
-    rebuilt = first_per_key(valid, keep_order_cols=False).select(*SERVING_COLUMNS).checkpoint()
+    firsts = first_per_key(valid, keep_order_cols=False).checkpoint()
+    elsewhere = stored_keys_near(firsts, read_serving(spark, serving_root).where(~F.coalesce(in_range, F.lit(False))))
+    rebuilt = firsts.join(elsewhere, SERVING_KEY, "left_anti").select(*SERVING_COLUMNS).checkpoint()
     stored_dates = read_serving(spark, serving_root).where(in_range).select("date").distinct()
     emptied = [r["date"].isoformat() for r in stored_dates.join(rebuilt.select("date").distinct(), "date",
                                                                  "left_anti").collect()]

@@ -148,7 +148,9 @@ def test_dedupe_keeps_lowest_seq_and_separates_places(spark):
 def test_only_bodies_of_exactly_one_json_value_parse(spark):
     from meteoflow.functions.reply import parse_body
 
-    bodies = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": ', "", None]
+    # Broken bodies, made up for the test.
+    broken = ['{"a": 1}]', '{"a": 1}] trailing', '{"a": 1},0]', '{"a": 1},0] trailing', '{"a": 1},', "]", "[", ","]
+    bodies = ['{"a": 1}', ' {"a": 1}\n', *broken, '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": ', "", None]
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = {r.i for r in rows.where(parse_body(F.col("body")).isNotNull()).collect()}
     assert got == {0, 1}
@@ -159,3 +161,14 @@ def test_local_times_end_where_the_text_ends(spark):
 
     row = spark.createDataFrame([("2025-01-02 09:05\n",)], "t string").select(parse_local_minute(F.col("t")), lenient_local_date(F.col("t"))).first()
     assert tuple(row) == (None, None)
+
+
+def test_replies_with_text_after_the_object_are_rejected(spark):
+    from meteoflow.operators.replies import derive_date, split_bad_responses
+
+    # Broken bodies, made up for the test.
+    body = '{"location": {"localtime": "2025-01-02 9:05"}, "current": {}}'
+    bodies = [body, body + "]", body + "] more", body + ",0] more", f"[{body}]"]
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "seq long, status int, body string")
+    assert {r.seq: r.reason for r in split_bad_responses(rows).collect()} == {0: None} | dict.fromkeys(range(1, 5), "not_json_object")
+    assert [r.seq for r in derive_date(rows).collect()] == [0]
