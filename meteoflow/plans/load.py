@@ -89,20 +89,21 @@ def effective_ledger(spark: SparkSession, ledger: DataFrame | None, ledger_root:
     return ledger_names(ledger).unionByName(own)
 
 
-def load_new_keys(rows: DataFrame, serving_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_new_keys(rows: DataFrame, serving_root: str, lineage: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new serving rows, constraint breaches, cached rows) of raw rows against the serving table.
 
     Breaches are left out; among the rest one row per key with the lowest seq's values;
     keys already stored are dropped. The new rows are checkpointed so the append that
     follows does not read the table it writes. The serving rows are cached once for both
-    branches; the caller unpersists the third frame when the breaches are written.
+    branches; the caller unpersists the third frame when the breaches are written. `lineage`
+    names columns of the arrival order that the new rows keep.
     """
     spark = rows.sparkSession
     tagged = serving_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     valid, breaches = split_constraints(tagged)
-    firsts = first_per_key(valid, keep_order_cols=False).checkpoint()
+    firsts = first_per_key(valid, keep_order_cols=False, lineage=lineage).checkpoint()
     stored = stored_keys_near(firsts, read_serving(spark, serving_root))
-    new = firsts.join(stored, SERVING_KEY, "left_anti").select(*SERVING_COLUMNS).checkpoint()
+    new = firsts.join(stored, SERVING_KEY, "left_anti").select(*SERVING_COLUMNS, *lineage).checkpoint()
     return new, breaches, tagged
 
 
@@ -115,6 +116,7 @@ def incremental_load(
     quarantine_root: str,
     run_id: str | None = None,
     on_stage: Stage | None = None,
+    lineage: tuple[str, ...] = (),
 ) -> DataFrame:
     """Load every raw file the ledger does not name into the serving table; return the appended rows.
 
@@ -123,7 +125,8 @@ def incremental_load(
     stays proportional to the new files rather than to the whole zone. `ledger` holds
     earlier ledger lines (line_no, file_path) and `ledger_root` the names this library
     recorded. `on_stage` is called with 'computed', 'quarantined', 'written' and
-    'recorded' as the load goes on.
+    'recorded' as the load goes on. `lineage` names columns of the arrival order that are stored
+    with the rows. A first load of a large zone goes by `plans.history` instead.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
@@ -145,14 +148,14 @@ def incremental_load(
                                   "run_id", run_id)
         stage("recorded")
         return spark.createDataFrame([], SERVING_SCHEMA)
-    new, breaches, cached = load_new_keys(rows, serving_root)
+    new, breaches, cached = load_new_keys(rows, serving_root, lineage)
     stage("computed")
     overwrite_keyed_partition(
         breaches.select("seq", "source_file", *SERVING_COLUMNS, "reasons"), quarantine_root, "run_id", run_id
     )
     cached.unpersist()
     stage("quarantined")
-    append_serving(new, serving_root)
+    append_serving(new, serving_root, lineage)
     stage("written")
     overwrite_keyed_partition(candidates.select(F.col("name").alias("file_path")).distinct(), ledger_root, "run_id",
                               run_id)

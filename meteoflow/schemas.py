@@ -141,6 +141,14 @@ LEDGER_SCHEMA = T.StructType(
     [T.StructField("line_no", T.LongType()), T.StructField("file_path", T.StringType())]
 )
 
+RECORDED_SCHEMA = T.StructType(
+    [
+        T.StructField("reply_id", T.LongType()),
+        T.StructField("run_at", T.TimestampType()),
+        *[f for f in REPLIES_SCHEMA if f.name in ("q", "status", "body", "error")],
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "poll_targets": TARGETS_SCHEMA,
     "api_responses": REPLIES_SCHEMA,
@@ -148,4 +156,5 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "raw_files": FILES_SCHEMA,
     "processed_ledger": LEDGER_SCHEMA,
     "weather_readings": SERVING_SCHEMA,
+    "recorded_replies": RECORDED_SCHEMA,
 }

@@ -55,9 +55,9 @@ def read_serving(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, root, SERVING_SCHEMA).select(*SERVING_COLUMNS)
 
 
-def append_serving(df: DataFrame, root: str) -> None:
-    """Append rows to the serving table, matching columns by name."""
-    write_partitioned(df.select(*SERVING_COLUMNS), root, mode="append")
+def append_serving(df: DataFrame, root: str, more: tuple[str, ...] = ()) -> None:
+    """Append rows to the serving table, matching columns by name; `more` names columns stored beside the table's own."""
+    write_partitioned(df.select(*SERVING_COLUMNS, *more), root, mode="append")
 
 
 def insert_by_name(df: DataFrame, root: str) -> None:

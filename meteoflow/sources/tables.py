@@ -41,3 +41,7 @@ def processed_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "weather_readings")
+
+
+def recorded_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "recorded_replies")

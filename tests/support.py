@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-WEATHER_TABLES = ["poll_targets", "api_responses", "raw_snapshots", "raw_files", "processed_ledger", "weather_readings"]
+WEATHER_TABLES = ["poll_targets", "api_responses", "raw_snapshots", "raw_files", "processed_ledger", "weather_readings", "recorded_replies"]
 
 
 def data_root() -> str:
