@@ -29,6 +29,11 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005
 # Endings that are words of their own after an apostrophe.
 SHORT_ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+# Words of more bytes are encoded one by one instead of all together.
+LONG_WORD = 300
+# Slots of the table of a trie's edges, some ten times as many as edges.
+EDGE_SLOTS = 1 << 20
+
 
 def character_kinds() -> np.ndarray:
     """The kind of every code point."""
@@ -103,6 +108,19 @@ class MergeAutomaton:
             self.leads_to[left] = state
         for name in ("leads_to", "born", "left", "copied", "removed"):
             setattr(self, name, np.array(getattr(self, name), np.int32))
+        self._lists = None
+
+    def has_arc(self, state: int, token: int) -> bool:
+        """The same as `has_arcs` for one state and token."""
+        if self._lists is None:
+            self._lists = [getattr(self, name).tolist() for name in ("removed", "copied", "born", "left")]
+        removed, copied, born, left = self._lists
+        while state and removed[state] != token:
+            if born[token] >= state:
+                token = left[token]
+            else:
+                state = copied[state]
+        return removed[state] != token
 
     def has_arcs(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Whether each state has an arc for its token.
@@ -125,7 +143,7 @@ class MergeAutomaton:
 class Tokenizer:
     """A byte-level vocabulary: encodes texts to ids and decodes ids to texts."""
 
-    def __init__(self, spec: dict, cache_words: int = 300_000):
+    def __init__(self, spec: dict, cache_words: int = 100_000):
         """`spec`: the content of a tokenizer's JSON file; `cache_words`: words whose ids are remembered."""
         letters, vocabulary = byte_letters(), spec["model"]["vocab"]
         added = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
@@ -146,8 +164,8 @@ class Tokenizer:
 
     def _prepare(self) -> None:
         self._words: dict[int, bytes] = {}
-        self._children = None
-        self._seen = np.full(1 << 21, -1, np.int64)
+        self._edges = None
+        self._seen = np.full(1 << 19, -1, np.int64)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
@@ -156,6 +174,56 @@ class Tokenizer:
         self.__dict__.update(state)
         self._prepare()
 
+    def _next(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The trie's nodes below `nodes` by their letters, 0 where there is none.
+
+        A slot of the table names the one edge that falls on it, or -1 if several do; those are searched for.
+        """
+        if self._edges is None:
+            edges = self.trie.parents[1:].astype(np.int64) << 8 | self.trie.letters[1:]
+            order = np.argsort(edges)
+            slots, first, counts = np.unique(self._slots(edges[order]), return_index=True, return_counts=True)
+            self._table = np.zeros(EDGE_SLOTS, np.int32)
+            self._table[slots] = np.where(counts > 1, -1, first + 1)
+            self._edges, self._below = edges[order], np.append(0, order + 1).astype(np.int32)
+        keys = nodes.astype(np.int64) << 8 | letters
+        found = self._table[self._slots(keys)]
+        several = np.flatnonzero(found < 0)
+        if len(several):
+            found[several] = np.minimum(np.searchsorted(self._edges, keys[several]), len(self._edges) - 1) + 1
+        return np.where(self._edges[found - 1] == keys, self._below[found], 0)
+
+    @staticmethod
+    def _slots(edges: np.ndarray) -> np.ndarray:
+        return (edges * 0x9E3779B1 >> 12) & (EDGE_SLOTS - 1)
+
+    def encode_long(self, word: np.ndarray) -> np.ndarray:
+        """Ids of one long word: all labels in it are looked up together, then one walk follows the accepted path."""
+        labels, at, nodes = [], np.arange(len(word)), np.zeros(len(word), np.int32)
+        for depth in range(len(word)):
+            nodes = self._next(nodes, word[at + depth])
+            ended = np.flatnonzero(self.trie.items[nodes] >= 0)
+            labels.append(np.stack((at[ended], np.full(len(ended), depth + 1), self.trie.items[nodes[ended]])))
+            on = (nodes > 0) & (at + depth + 1 < len(word))
+            at, nodes = at[on], nodes[on]
+            if not len(at):
+                break
+        begins, sizes, tokens = np.concatenate(labels, axis=1)
+        order = np.argsort(begins, kind="stable")
+        begins = np.searchsorted(begins[order], np.arange(len(word) + 1)).tolist()
+        sizes, tokens = sizes[order].tolist(), tokens[order].tolist()
+        leads_to, fits, last = self.automaton.leads_to, self.automaton.has_arc, [-1] * (len(word) + 1)
+        for at in range(len(word)):
+            state = int(leads_to[last[at]]) if at else 0
+            for k in range(begins[at], begins[at + 1]):
+                if last[at + sizes[k]] < 0 and fits(state, tokens[k]):
+                    last[at + sizes[k]] = tokens[k]
+        ids, at = [], len(word)
+        while at:
+            ids.append(last[at])
+            at -= int(self.sizes[last[at]])
+        return np.array(ids[::-1], np.int32)
+
     def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many words of `data`, one after the other, and how many each has.
 
@@ -163,14 +231,6 @@ class Tokenizer:
         path for every place in every word. All words take a step together: from the places at `offset`
         they follow the labels that begin there and mark the places where an arc ends.
         """
-        if self._children is None:
-            # Most nodes are leaves, which share one row without children.
-            above, letters = self.trie.parents[1:], self.trie.letters[1:]
-            inner = np.unique(above)
-            self._row = np.zeros(len(above) + 1, np.int32)
-            self._row[inner] = np.arange(1, len(inner) + 1)
-            self._children = np.zeros((len(inner) + 1, 256), np.int32)
-            self._children[self._row[above], letters] = np.arange(1, len(above) + 1)
         order = np.argsort(starts - ends, kind="stable")
         starts, sizes = starts[order], (ends - starts)[order]
         slots = np.cumsum(sizes + 1) - sizes - 1
@@ -180,7 +240,7 @@ class Tokenizer:
             states = self.automaton.leads_to[last[slots[rows] + offset]] if offset else np.zeros(len(rows), np.int32)
             nodes, place = np.zeros(len(rows), np.int32), offset
             while len(rows):
-                nodes = self._children[self._row[nodes], data[starts[rows] + place]]
+                nodes = self._next(nodes, data[starts[rows] + place])
                 place += 1
                 ends_label = np.flatnonzero(self.trie.items[nodes] >= 0)
                 tokens = self.trie.items[nodes[ends_label]]
@@ -233,6 +293,10 @@ class Tokenizer:
         for at, i in fixed:
             known[words[int(which[np.searchsorted(starts, at)])]] = np.int32(i).tobytes()
         new = np.array([k for k, word in enumerate(words) if word not in known], np.int64)
+        long = ends[new] - starts[first[new]] > LONG_WORD
+        for k in new[long].tolist():
+            known[words[k]] = self.encode_long(data[starts[first[k]] : ends[k]]).tobytes()
+        new = new[~long]
         if len(new):
             ids, sizes = self.encode_words(data, starts[first[new]], ends[new])
             raw, at = ids.tobytes(), 0
