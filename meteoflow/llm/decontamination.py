@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.llm.columns import without_documents
+
 SPACE = r"[\x20\x09-\x0D]+"
 PUNCTUATION = ".,;:!?()[]{}\"'`*_<>|“”„«»¿¡…-"
 UNITS = "mm cm m km g kg t ml l s min h mph km/h % $ € £ usd eur hours minutes seconds days miles feet inches pounds dollars euros".split()
@@ -168,7 +170,13 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: in
     return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), exchanged.alias("exchanged"))
 
 
-def drop_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; rows without a doc_id stay."""
-    found = find_benchmark_copies(documents, benchmark, window, least_share).select(F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, F.col("doc_id").cast("long") == F.col("_found"), "left_anti")
+def drop_benchmark_copies(
+    documents: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5, least_words: int = 3
+) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns; rows without a doc_id stay.
+
+    Items of fewer than `least_words` words don't count, as ordinary texts hold them, too. Rows that repeat a
+    doc_id go or stay together.
+    """
+    long = benchmark.where(F.size(_words(F.coalesce("text", F.lit("")))) >= least_words)
+    return without_documents(documents, find_benchmark_copies(documents, long, window, least_share).select("doc_id"))

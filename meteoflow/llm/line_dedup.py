@@ -119,14 +119,15 @@ def repeated_lines(documents: DataFrame, least: int = 10, shard_lines: int = 500
     return drops.groupBy("doc_id").agg(F.collect_set("high").alias("drops"))
 
 
-def drop_repeated_lines(documents: DataFrame, least: int = 10) -> DataFrame:
-    """Documents without the lines that an earlier document holds, with `n_lines` and `n_dropped`.
+def drop_repeated_lines(documents: DataFrame, least: int = 10, shard_lines: int = 500_000, counts: bool = True) -> DataFrame:
+    """Documents without the lines that an earlier document holds, with `n_lines` and `n_dropped` if `counts` is true.
 
     A line whose key has at least `least` code points and is found in two or more documents stays only
     in the one with the smallest doc_id, where all its occurrences stay. The other lines keep their
     order. A null or empty text is one empty line, and a null stays null if nothing is dropped. Rows
     with a null doc_id keep all their lines. Rows that repeat a doc_id count as one document. Other
-    columns are kept as they are.
+    columns are kept as they are, except that the counts replace columns of their names. See
+    `repeated_lines` for `shard_lines`.
     """
     columns = documents.columns
 
@@ -149,8 +150,9 @@ def drop_repeated_lines(documents: DataFrame, least: int = 10) -> DataFrame:
         )
 
     # The documents' own columns travel in one struct, so that none of their names can clash.
-    rest = [c for c in columns if c not in ("text", "n_lines", "n_dropped")]
+    added = ["n_lines", "n_dropped"] if counts else []
+    rest = [c for c in columns if c not in ("text", *added)]
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"))
-    found = rows.join(repeated_lines(rows, least), "doc_id", "left").withColumn("cut", cut("text", "drops"))
+    found = rows.join(repeated_lines(rows, least, shard_lines), "doc_id", "left").withColumn("cut", cut("text", "drops"))
     kept = [F.col("cut.text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns if c in rest or c == "text"]
-    return found.select(*kept, "cut.n_lines", "cut.n_dropped")
+    return found.select(*kept, *[f"cut.{c}" for c in added])

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflow.llm.columns import without_documents
 from meteoflow.llm.words import pieces, shingles, words
 from meteoflow.session import checkpoint_root, run_folder
 
@@ -159,7 +160,6 @@ def link_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Data
 def keep_one_of_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of similar ones, the one with the smallest doc_id, with all its columns.
 
-    Rows without a doc_id stay.
+    Rows without a doc_id stay, and so do all rows that repeat the doc_id kept.
     """
-    gone = link_similar(documents, size, percent).where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return documents.join(gone, F.col("doc_id").cast("long") == F.col("_gone"), "left_anti")
+    return without_documents(documents, link_similar(documents, size, percent).where("component_id != doc_id").select("doc_id"))

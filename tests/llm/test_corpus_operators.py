@@ -71,15 +71,18 @@ def test_conversations_read_back_exactly(spark):
         assert row.loss_text == "".join(text for role, text in want if role == "assistant")
 
 
-def test_repeated_lines_stay_in_the_first_document(spark):
+@pytest.mark.parametrize("shard_lines,copies", [(500_000, 1), (3, 1), (3, 20)])
+def test_repeated_lines_stay_in_the_first_document(spark, shard_lines, copies):
     texts = ["Shared line here\nown words of one", " shared LINE here \nshort\nother words", None, "", "short\nshared line here\nshared line here", "own words of one\t"]
     key = lambda line: line.strip(" \t\n\r\x0b\x0c").lower()
     held = {}
     for i, text in enumerate(texts):
         for line in (text or "").split("\n"):
             held.setdefault(key(line), []).append(i)
+    texts *= copies
+    held = {line: [i + k * len(texts) // copies for k in range(copies) for i in found] for line, found in held.items()}
     rows = table(spark, texts).withColumn("_drops", F.lit("kept"))
-    for row in line_dedup.drop_repeated_lines(rows).collect():
+    for row in line_dedup.drop_repeated_lines(rows, shard_lines=shard_lines).collect():
         lines = (texts[row.doc_id] or "").split("\n")
         left = [x for x in lines if len(key(x)) < 10 or held[key(x)][0] == row.doc_id]
         assert (row.text or "", row.n_lines, row.n_dropped) == ("\n".join(left), len(lines), len(lines) - len(left))
@@ -194,3 +197,30 @@ def test_empty_tables_give_empty_results(spark):
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert pa.array([], pa.string()).equals(bpe.load_tokenizer(spark, SPEC).value.decode(pa.array([], pa.list_(pa.int32()))))
+
+
+def test_steps_keep_columns_of_any_name(spark):
+    """Steps that drop rows or lines leave the documents' own columns as they are, whatever they are called."""
+    names = ["gone", "_gone", "_found", "_own", "toxicity", "n_lines", "n_dropped", "drops", "cut", "row", "a.b"]
+    documents = table(spark, [prose(1, 60), prose(2, 60), None, ""])
+    for name in names:
+        documents = documents.withColumn(name, F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    labels = spark.createDataFrame([(0, 0)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([(1, "Why?"), (2, "the river")], "item_id long, text string")
+    want = sorted(documents.drop("text").collect(), key=lambda r: r.doc_id)
+    for kept in (
+        toxicity.drop_toxic(documents, labels), line_dedup.drop_repeated_lines(documents, counts=False),
+        similar_documents.keep_one_of_similar(documents), decontamination.drop_benchmark_copies(documents, benchmark),
+    ):
+        assert kept.columns == documents.columns
+        assert sorted(kept.drop("text").collect(), key=lambda r: r.doc_id) == want
+
+
+def test_long_words_encode_like_the_library():
+    with open(SPEC, encoding="utf-8") as file:
+        tokenizer = bpe.Tokenizer(json.load(file))
+    rng = random.Random(7)
+    long = ["".join(rng.choices(letters, k=3000)) for letters in ("abcdefgh", "aA", "etaoinshr", "日本é語")] + ["a" * 5000, "=" * 999]
+    library = tokenizers.Tokenizer.from_file(SPEC)
+    for text, ids in zip(long, tokenizer.encode(pa.array([f"so {x} on" for x in long])).to_pylist()):
+        assert ids == library.encode(f"so {text} on", add_special_tokens=False).ids
