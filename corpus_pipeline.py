@@ -24,8 +24,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one holds; `n_chars` follows the text."""
-    kept = drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return kept.select(docs.columns)
+    kept = drop_repeated_lines(docs, counts=False)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def remove_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables; returns the last stage's rows."""
+    """Apply all stages to the documents of a folder of tables; returns the last stage's rows.
+
+    Null texts pass as empty ones and rows without a doc_id stay. Rows that repeat a doc_id are one document. Columns of any
+    name go through all stages but the last; an empty table gives an empty result.
+    """
     folder = run_folder(spark, "corpus-pipeline")
     docs = jobs.documents(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
