@@ -2,9 +2,11 @@
 
 import itertools
 import json
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -176,6 +178,20 @@ def test_language_model_beats_counts_on_unseen_texts(spark):
     assert held.score.sum() > held.base_score.sum()
 
 
+@pytest.mark.parametrize("spread", [1 << 16, 50])
+def test_counts_of_the_language_model_equal_plain_ones(spark, spread):
+    """`spread` decides which words are common enough to be sent to every task."""
+    texts = [None, "", *(" ".join(f"W{int(random.Random(i * 99 + k).expovariate(0.1))}" for k in range(i)) for i in range(40)), "new w1 W1"]
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for t in texts]
+    train = Counter(t for i, found in enumerate(tokens) if i % 5 != 1 for t in found)
+    total, kinds = train.total(), len(train)
+    for row in language_model.score_texts(table(spark, texts), "doc_id % 5 = 1", spread=spread).collect():
+        found = tokens[row.doc_id]
+        base = sum(math.log10((train[t] + 0.5) / (total + 0.5 * (kinds + 1))) for t in found)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(t in train for t in found), total)
+        assert row.base_score == pytest.approx(base) and row.held_out == (row.doc_id % 5 == 1)
+
+
 def test_toxicity_on_unseen_texts(spark):
     bad = ["nastyword", "vileword", "foulword"]
     texts = [prose(i, 80) + (f" {bad[i % 3]} " + prose(-i, 5) + f" {bad[(i + 1) % 3]}" if i % 4 == 0 else "") for i in range(400)]
