@@ -8,6 +8,7 @@ from meteoflow.jobs.sqlparts import REPLY_OUTCOMES, date_of_text, hourly_grid, l
 from meteoflow.operators import replies as ops
 from meteoflow.operators import reply_reports as rep
 from meteoflow.operators.serving_reports import hourly_grid_fill
+from meteoflow.plans import all_fields
 from meteoflow.plans.load import land_raw_responses as land
 from meteoflow.schemas import LANDED_SCHEMA, REPLIES_SCHEMA, REPLY_LEAVES, flat_name
 from meteoflow.session import run_folder
@@ -16,6 +17,11 @@ from meteoflow.sources import fetch, tables
 
 _ACCEPTED = f"(SELECT * FROM ({REPLY_OUTCOMES}) WHERE reason IS NULL)"
 _SQL_TYPES = {"string": "VARCHAR", "double": "DOUBLE", "bigint": "BIGINT"}
+# The widest type of a leaf's values, from the JSON type `l.type` of each.
+_WIDEST = """CASE WHEN bool_and(l.type IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
+            WHEN bool_and(l.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+            WHEN bool_and(l.type = 'BOOLEAN') THEN 'boolean'
+            WHEN bool_and(l.type = 'ARRAY') THEN 'array' ELSE 'string' END"""
 _LEAVES_SQL = ", ".join(
     f"CAST(j ->> '$.{p}' AS {_SQL_TYPES[t]}) AS {flat_name(p)}" for p, t in REPLY_LEAVES
 )
@@ -73,6 +79,26 @@ LAND_RAW_RESPONSES_SQL = f"""
 SELECT seq, {_LEAVES_SQL}, {date_of_text("(j ->> '$.location.localtime')")} AS date FROM {_ACCEPTED}"""
 
 
+def land_all_reply_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Land accepted replies with every field they hold, also those outside the reply schema; return the landed values."""
+    run = run_folder(spark, "land_all_reply_fields")
+    all_fields.land_all_fields(tables.api_responses(spark, folder), f"{run}/raw", f"{run}/quarantine")
+    return all_fields.field_values(*all_fields.read_all_fields(spark, f"{run}/raw"))
+
+
+_DECLARED = ", ".join(f"('{p}', '{t}')" for p, t in REPLY_LEAVES)
+LAND_ALL_REPLY_FIELDS_SQL = f"""
+WITH t AS (SELECT a.seq, jt.id, jt.parent, jt.type, jt.fullkey, jt.value FROM {_ACCEPTED} a, json_tree(a.j) AS jt),
+leaves AS (
+  SELECT c.seq, substr(c.fullkey, 3) AS path, c.type, c.value FROM t c JOIN t p ON p.seq = c.seq AND p.id = c.parent
+  WHERE p.type = 'OBJECT' AND c.type NOT IN ('OBJECT', 'NULL')),
+types AS (SELECT path, coalesce(any_value(d.type), {_WIDEST}) AS kind
+          FROM leaves l LEFT JOIN (VALUES {_DECLARED}) d(path, type) USING (path) GROUP BY path)
+SELECT seq, path, kind AS type, CASE WHEN kind IN ('bigint', 'double') THEN CAST(value AS DOUBLE) END AS number,
+       CASE WHEN kind NOT IN ('bigint', 'double') THEN value ->> '$' END AS text
+FROM leaves JOIN types USING (path)"""
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected replies per UTC request date and reason."""
     return rep.quarantine_report(tables.api_responses(spark, folder))
@@ -122,13 +148,9 @@ def _leaves_sql(where: str) -> str:
 
 INFER_RESPONSE_SCHEMA_SQL = f"""
 SELECT path,
-       CASE WHEN bool_and(type IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
-            WHEN bool_and(type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
-            WHEN bool_and(type = 'BOOLEAN') THEN 'boolean'
-            WHEN bool_and(type = 'ARRAY') THEN 'array'
-            ELSE 'string' END AS type,
+       {_WIDEST} AS type,
        count(*) AS bodies
-FROM ({_leaves_sql('')}) WHERE type <> 'NULL' GROUP BY path"""
+FROM ({_leaves_sql('')}) l WHERE type <> 'NULL' GROUP BY path"""
 
 
 def json_field_drift(spark: SparkSession, folder: str) -> DataFrame:

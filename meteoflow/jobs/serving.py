@@ -158,6 +158,24 @@ SELECT country, date, count(*) AS readings, avg(feelslike_c - temperature_c) AS
 FROM weather_readings WHERE feelslike_c IS NOT NULL AND temperature_c IS NOT NULL GROUP BY country, date"""
 
 
+def temperature_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Heat waves and cold spells of each place."""
+    return rep.temperature_spells(tables.weather_readings(spark, folder))
+
+
+TEMPERATURE_SPELLS_SQL = """
+WITH days AS (SELECT location, date, max(temperature_c) AS high, min(temperature_c) AS low FROM weather_readings
+              WHERE date IS NOT NULL AND temperature_c IS NOT NULL GROUP BY ALL),
+sorted AS (SELECT location, count(*) AS n, list_sort(list(high)) AS highs, list_sort(list(low)) AS lows FROM days GROUP BY location),
+extreme AS (
+  SELECT location, date, 'hot' AS kind, high AS peak FROM days JOIN sorted USING (location) WHERE high > highs[(9 * n + 9) // 10]
+  UNION ALL SELECT location, date, 'cold', low FROM days JOIN sorted USING (location) WHERE low < lows[(n + 9) // 10]),
+numbered AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY location, kind ORDER BY date) AS INTEGER) AS spell FROM extreme)
+SELECT location, kind, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+       CASE kind WHEN 'hot' THEN max(peak) ELSE min(peak) END AS peak_c
+FROM numbered GROUP BY location, kind, spell HAVING count(*) >= 3"""
+
+
 def serving_table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Breaches of each declared rule of the serving table."""
     return rep.serving_table_audit(tables.weather_readings(spark, folder))

@@ -180,6 +180,34 @@ def temperature_anomalies(serving: DataFrame, z_limit: float = 3.0, min_rows: in
     return scored.where(F.abs("z") > z_limit).select("location", "localtime", "temperature_c", "z")
 
 
+def temperature_spells(serving: DataFrame, share: int = 10, least_days: int = 3) -> DataFrame:
+    """Heat waves and cold spells: runs of at least `least_days` dates that are all hot, or all cold, for their place.
+
+    A date is hot if its maximum is above all but the top `share` percent of the place's daily maxima, and cold if its
+    minimum is below the lowest `share` percent of the daily minima. A date without readings ends a spell.
+    """
+    dated = serving.where(F.col("date").isNotNull() & F.col("temperature_c").isNotNull())
+    days = dated.groupBy("location", "date").agg(F.max("temperature_c").alias("high"), F.min("temperature_c").alias("low"))
+    # From here on a place has one row for each date.
+    place = Window.partitionBy("location")
+    upto = lambda column: F.count("*").over(place.orderBy(column).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = days.select("*", upto("high").alias("n_high"), upto("low").alias("n_low"), F.count("*").over(place).alias("n"))
+    # The percentile is the least value that enough of the place's values don't exceed, counted in whole numbers.
+    hot_limit = F.min(F.when(F.col("n_high") * 100 >= F.col("n") * (100 - share), F.col("high"))).over(place)
+    cold_limit = F.min(F.when(F.col("n_low") * 100 >= F.col("n") * share, F.col("low"))).over(place)
+    hot = F.when(F.col("high") > F.col("hot_limit"), F.struct(F.lit("hot").alias("kind"), F.col("high").alias("peak")))
+    cold = F.when(F.col("low") < F.col("cold_limit"), F.struct(F.lit("cold").alias("kind"), F.col("low").alias("peak")))
+    extreme = ranked.select("location", "date", "high", "low", hot_limit.alias("hot_limit"), cold_limit.alias("cold_limit")).select(
+        "location", "date", F.inline(F.array_compact(F.array(hot, cold))))
+    # Consecutive dates differ from their row number by the same amount.
+    number = F.row_number().over(Window.partitionBy("location", "kind").orderBy("date"))
+    spells = extreme.withColumn("spell", F.date_sub("date", number)).groupBy("location", "kind", "spell").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"),
+        F.when(F.col("kind") == "hot", F.max("peak")).otherwise(F.min("peak")).alias("peak_c"),
+    )
+    return spells.where(F.col("days") >= least_days).drop("spell")
+
+
 def approx_temperature_quantiles(serving: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per country: readings and approximate 10th, 50th and 90th percentiles of temperature.
 

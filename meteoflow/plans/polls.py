@@ -25,22 +25,30 @@ def arrival_number(run_at: Column, target_id: Column) -> Column:
     return F.when(target_id.between(0, (1 << TARGET_BITS) - 1), number).otherwise(F.raise_error(F.lit("target id out of range")).cast("long"))
 
 
-def request_all(targets: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The replies to requests for every active target in every run, answered from recorded replies.
-
-    A request gets the reply recorded for its run and text, the one with the lowest reply_id if there are
-    several. Without one it fails like a request that gets no answer.
-    """
+def every_run(targets: DataFrame, recorded: DataFrame) -> DataFrame:
+    """A request (target_id, q, run_at) for every active target in every run of the recorded replies."""
     runs = [row.run_at for row in recorded.select(F.unix_micros("run_at").alias("run_at")).distinct().collect()]
     times = F.transform(F.lit(runs).cast("array<long>"), F.timestamp_micros)
-    requests = targets.where("active").select("target_id", "q", F.explode(times).alias("requested_at"))
-    answer = F.min(F.struct("reply_id", "status", "body", "error")).alias("answer")
-    answers = recorded.groupBy(F.col("run_at").alias("requested_at"), "q").agg(answer)
-    found = requests.join(answers, ["requested_at", "q"], "left")
+    return targets.where("active").select("target_id", "q", F.explode(times).alias("run_at"))
+
+
+def answered(requests: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Add status, body and error to requests, from the replies recorded for their run and text.
+
+    The reply with the lowest reply_id counts if there are several. Without one the request fails like one that
+    gets no answer.
+    """
+    answers = recorded.groupBy("run_at", "q").agg(F.min(F.struct("reply_id", "status", "body", "error")).alias("answer"))
     error = F.when(F.col("answer").isNull(), "no reply recorded").otherwise(F.col("answer.error"))
-    return found.select(
-        arrival_number(F.col("requested_at"), F.col("target_id")).alias("seq"), "target_id", "q", "requested_at",
-        "answer.status", "answer.body", error.alias("error"),
+    found = requests.join(answers, ["run_at", "q"], "left")
+    return found.select(*requests.columns, "answer.status", "answer.body", error.alias("error"))
+
+
+def request_all(targets: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The replies to requests for every active target in every run, with arrival numbers; see `answered`."""
+    return answered(every_run(targets, recorded), recorded).select(
+        arrival_number(F.col("run_at"), F.col("target_id")).alias("seq"), "target_id", "q",
+        F.col("run_at").alias("requested_at"), "status", "body", "error",
     )
 
 
