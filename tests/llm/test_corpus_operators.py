@@ -178,6 +178,14 @@ def test_language_model_beats_counts_on_unseen_texts(spark):
     assert held.score.sum() > held.base_score.sum()
 
 
+def test_language_model_learns_which_word_follows_within_a_class(spark):
+    """All words end alike, so the class tells nothing; only the word before does."""
+    cycle = ["oneward", "twoward", "sixward", "tenward"]
+    texts = [" ".join(cycle[(i + k) % 4] for k in range(400)) for i in range(200)]
+    rows = language_model.score_texts(table(spark, texts), "doc_id % 5 = 1").where("held_out").toPandas()
+    assert rows.score.sum() > 0.5 * rows.base_score.sum()
+
+
 @pytest.mark.parametrize("spread", [1 << 16, 50])
 def test_counts_of_the_language_model_equal_plain_ones(spark, spread):
     """`spread` decides which words are common enough to be sent to every task."""
