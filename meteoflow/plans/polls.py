@@ -13,23 +13,40 @@ from pyspark.sql import types as T
 
 from meteoflow.plans.load import Stage, incremental_load, land_raw_responses
 from meteoflow.schemas import SERVING_COLUMNS, SERVING_SCHEMA
+from meteoflow.session import run_folder
 from meteoflow.sinks.parquet import ensure_serving_table, read_partitioned, table_exists
+from meteoflow.sources.existing_zone import with_starts
 from meteoflow.sources.raw_zone import parquet_files, scan_raw_files
 
 TARGET_BITS = 31
+OWN_NUMBERS = 1 << 30
 
 
-def arrival_number(run_at: Column, target_id: Column) -> Column:
-    """Number of a request that grows by run (to the second) and target; a target id of more than TARGET_BITS bits is an error."""
-    number = F.shiftleft(F.unix_seconds(run_at), TARGET_BITS) + target_id
-    return F.when(target_id.between(0, (1 << TARGET_BITS) - 1), number).otherwise(F.raise_error(F.lit("target id out of range")).cast("long"))
+def with_target_number(targets: DataFrame) -> DataFrame:
+    """Add `target_number`, which grows with target_id and has at most TARGET_BITS bits, whatever the size of the ids.
+
+    Ids below OWN_NUMBERS are their own numbers. Larger ones are counted on from there in their order, inactive targets
+    included, so that a target keeps its number as long as new ones get higher ids.
+    """
+    large = targets.where(F.col("target_id") >= OWN_NUMBERS).select("target_id", F.lit(1).alias("n")).distinct()
+    if large.isEmpty():
+        return targets.withColumn("target_number", F.col("target_id"))
+    places = with_starts(large, ["target_id"], run_folder(targets.sparkSession, "target-numbers")).select("target_id", "start")
+    number = F.coalesce(F.col("start") + OWN_NUMBERS, F.col("target_id"))
+    return targets.join(places, "target_id", "left").select(*targets.columns, number.alias("target_number"))
+
+
+def arrival_number(run_at: Column, target_number: Column) -> Column:
+    """Number of a request that grows by run (to the second) and target; a negative or missing target id is an error."""
+    number = F.shiftleft(F.unix_seconds(run_at), TARGET_BITS) + target_number
+    return F.when(target_number.between(0, (1 << TARGET_BITS) - 1), number).otherwise(F.raise_error(F.lit("target id out of range")).cast("long"))
 
 
 def every_run(targets: DataFrame, recorded: DataFrame) -> DataFrame:
-    """A request (target_id, q, run_at) for every active target in every run of the recorded replies."""
+    """A request (target_id, target_number, q, run_at) for every active target in every run of the recorded replies."""
     runs = [row.run_at for row in recorded.select(F.unix_micros("run_at").alias("run_at")).distinct().collect()]
     times = F.transform(F.lit(runs).cast("array<long>"), F.timestamp_micros)
-    return targets.where("active").select("target_id", "q", F.explode(times).alias("run_at"))
+    return with_target_number(targets).where("active").select("target_id", "target_number", "q", F.explode(times).alias("run_at"))
 
 
 def answered(requests: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -47,7 +64,7 @@ def answered(requests: DataFrame, recorded: DataFrame) -> DataFrame:
 def request_all(targets: DataFrame, recorded: DataFrame) -> DataFrame:
     """The replies to requests for every active target in every run, with arrival numbers; see `answered`."""
     return answered(every_run(targets, recorded), recorded).select(
-        arrival_number(F.col("run_at"), F.col("target_id")).alias("seq"), "target_id", "q",
+        arrival_number(F.col("run_at"), F.col("target_number")).alias("seq"), "target_id", "q",
         F.col("run_at").alias("requested_at"), "status", "body", "error",
     )
 

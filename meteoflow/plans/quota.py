@@ -59,9 +59,11 @@ def poll_within_quota(targets: DataFrame, recorded: DataFrame, raw_root: str, qu
     # What a run's retries get is what the next run recorded.
     runs = recorded.select("run_at").distinct().withColumn("previous", F.lag("run_at").over(Window.orderBy("run_at")))
     later = recorded.join(runs, "run_at").withColumn("run_at", F.col("previous")).select(*recorded.columns)
-    failed = first.where(F.col("reason").isNotNull()).select("run_at", "target_id", "q", F.col("retry_at").alias("sent_at"), "retry_at")
+    failed = first.where(F.col("reason").isNotNull()).select(
+        "run_at", "target_id", "target_number", "q", F.col("retry_at").alias("sent_at"), "retry_at"
+    )
     second = classify_replies(answered(failed, later).withColumn("attempt", F.lit(2))).drop("_v").checkpoint()
     last = first.where(F.col("reason").isNull()).unionByName(second)
-    number = arrival_number(F.col("run_at"), F.col("target_id")).alias("seq")
+    number = arrival_number(F.col("run_at"), F.col("target_number")).alias("seq")
     land_raw_responses(last.select(number, "target_id", "q", F.col("sent_at").alias("requested_at"), "status", "body", "error"), raw_root, quarantine_root)
     return first.select(columns).unionByName(second.select(columns))

@@ -49,6 +49,16 @@ def test_requests_stay_within_the_quota(spark, scratch):
     assert spark.read.parquet(f"{scratch}/raw").count() == 4 * 25 - failed
 
 
+def test_requests_of_targets_with_large_ids(spark, scratch):
+    # Made up for the test: ids beyond 31 bits; the second target's request fails twice.
+    ids = [5_000_000_000, 1 << 60]
+    targets = spark.createDataFrame([(i, f"place {k}", True) for k, i in enumerate(ids)], "target_id long, q string, active boolean")
+    recorded = spark.createDataFrame([(1, START, "place 0", 200, good_body(), None)], "reply_id long, run_at timestamp, q string, status int, body string, error string")
+    result = poll_within_quota(targets, recorded, f"{scratch}/raw", f"{scratch}/quarantine")
+    assert sorted((r.target_id, r.attempt, r.reason) for r in result.collect() if r.target_id == ids[1]) == [(ids[1], 1, "transport"), (ids[1], 2, "transport")]
+    assert result.count() == 3 and spark.read.parquet(f"{scratch}/raw").count() == 1
+
+
 def reply(number, **more):
     body = json.loads(good_body())
     body["current"] |= more
