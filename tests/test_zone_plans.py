@@ -178,3 +178,13 @@ def test_polling_runs_equal_one_load_after_another(spark, scratch):
     for rows in (recorded[:6], recorded, recorded):
         table = polls.scheduled_poll_runs(frame(rows), *roots).collect()
     assert {(r.location, r.localtime.minute): (r.temperature_c, r.run_at) for r in table} == want and len(table) == len(want)
+
+
+def test_runs_of_targets_with_large_ids(spark, scratch):
+    # Made up for the test: two targets beyond 31 bits and one within report the same minute of one place.
+    time, ids = dt.datetime(2025, 1, 1, 0, 0, 7), [1 << 60, 5_000_000_000, 7]
+    targets = spark.createDataFrame([(i, f"q{k}", k < 2) for k, i in enumerate(ids)], "target_id long, q string, active boolean")
+    rows = [(k, time, f"q{k}", 200, good_body(**{"current.temp_c": float(k)}), None) for k in range(3)]
+    recorded = spark.createDataFrame(rows, "reply_id long, run_at timestamp, q string, status int, body string, error string")
+    table = polls.scheduled_poll_runs(polls.request_all(targets, recorded), *[f"{scratch}/{n}" for n in ("serving", "raw", "ledger", "quarantine")])
+    assert [(r.temperature_c, r.run_at) for r in table.collect()] == [(1.0, time)]
