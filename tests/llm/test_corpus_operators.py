@@ -211,6 +211,16 @@ def test_toxicity_on_unseen_texts(spark):
     assert found.toxicity.between(0, 1).all()
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made up for the test: the 3000 toxic texts lowest by hash of the doc_id hold one word, all others another one.
+    labels = spark.range(14_000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic").cache()
+    first = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(3000).select("doc_id", F.lit("vileword").alias("bad"))
+    text = F.when(F.col("toxic") == 1, F.concat(F.lit("some words and "), F.coalesce("bad", F.lit("foulword")))).otherwise("some words and more")
+    model = toxicity.train_toxicity(labels.join(first, "doc_id", "left").select("doc_id", text.alias("text")), labels)
+    found = model.score(pa.array(["some words and vileword", "some words and foulword", "some words and more"])) >= toxicity.THRESHOLD
+    assert found.tolist() == [True, True, False]
+
+
 def test_empty_tables_give_empty_results(spark):
     empty, labels = table(spark, []), spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
