@@ -91,6 +91,13 @@ def test_a_file_may_lack_what_the_serving_table_does_not_need(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
+def test_compaction_opens_no_file_of_dates_left_alone(spark, scratch):
+    os.makedirs(f"{scratch}/zone/date=2025-01-31")
+    with open(f"{scratch}/zone/date=2025-01-31/one.parquet", "w") as file:
+        file.write("made up for the test: opening this file fails")
+    assert compact.compact_raw_zone(spark, f"{scratch}/zone", f"{scratch}/staging").count() == 0
+
+
 @pytest.mark.parametrize("stop", range(5))
 def test_compaction_stopped_anywhere_keeps_every_row(spark, scratch, stop):
     rows = raw_rows(spark, [(i, f"/f{i % 7}", i * 9, "a", i) for i in range(60)] * 2)
