@@ -14,7 +14,7 @@ from meteoflow.plans import compact, history, polls, strict
 from meteoflow.plans.load import incremental_load
 from meteoflow.schemas import LEAF_COLUMNS, RAW_SCHEMA, REPLY_LEAVES, SERVING_FROM_RAW
 from meteoflow.sinks.parquet import read_partitioned, read_serving
-from meteoflow.sources.existing_zone import import_existing_zone
+from meteoflow.sources.existing_zone import import_existing_zone, joined_batches
 from tests.test_functions import good_body
 
 
@@ -91,6 +91,12 @@ def test_a_file_may_lack_what_the_serving_table_does_not_need(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
+def test_rows_of_small_files_are_handed_on_together():
+    batches = list(joined_batches(pa.table({"n": [k, k]}) for k in range(6000)))
+    assert [len(b) for b in batches] == [10_000, 2_000]
+    assert [n for b in batches for n in b.column("n").to_pylist()] == [k // 2 for k in range(12_000)]
+
+
 def test_compaction_opens_no_file_of_dates_left_alone(spark, scratch):
     os.makedirs(f"{scratch}/zone/date=2025-01-31")
     with open(f"{scratch}/zone/date=2025-01-31/one.parquet", "w") as file:
