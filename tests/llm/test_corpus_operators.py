@@ -258,3 +258,31 @@ def test_long_words_encode_like_the_library():
     library = tokenizers.Tokenizer.from_file(SPEC)
     for text, ids in zip(long, tokenizer.encode(pa.array([f"so {x} on" for x in long])).to_pylist()):
         assert ids == library.encode(f"so {text} on", add_special_tokens=False).ids
+
+
+def test_arcs_take_one_step_per_part_of_a_token(monkeypatch):
+    """Also for tokens that begin thousands of merges; the answers are those of the library."""
+    with open(SPEC, encoding="utf-8") as file:
+        tokenizer = bpe.Tokenizer(json.load(file))
+    library, rng = tokenizers.Tokenizer.from_file(SPEC), random.Random(5)
+    plain = [i for i, label in enumerate(tokenizer.labels) if label.isalpha()]
+    begun = Counter(tokenizer.automaton.merges[0].tolist())
+    busy = [i for i, _ in begun.most_common(200) if tokenizer.labels[i].isalpha()]
+    pairs = [(rng.choice(busy), rng.choice(plain)) for _ in range(3000)] + [(i, i) for i in busy]
+    steps, find = [], bpe.PairTable.find
+    monkeypatch.setattr(bpe.PairTable, "find", lambda *args: steps.append(1) or find(*args))
+    found = tokenizer.automaton.has_arcs(*np.array(pairs, np.int32).T)
+    labels = [[tokenizer.labels[i].decode() for i in pair] for pair in pairs]
+    assert len(steps) < max(len(a + b) for a, b in labels) < max(begun.values())
+    for pair, (a, b), fits in zip(pairs, labels, found.tolist()):
+        assert fits == tokenizer.automaton.has_arc(*pair) == (library.encode(a + b, add_special_tokens=False).ids == list(pair))
+
+
+def test_words_that_need_steps_back_encode_like_the_library():
+    with open(SPEC, encoding="utf-8") as file:
+        tokenizer = bpe.Tokenizer(json.load(file))
+    library, rng = tokenizers.Tokenizer.from_file(SPEC), random.Random(9)
+    texts = ["".join(rng.choices(letters, k=rng.randint(1, 290))) for letters in ("etaoinshrdlu", "aA", "=-", "日本é語") for _ in range(100)]
+    for _ in range(2):  # the second time from remembered words
+        for text, ids in zip(texts, tokenizer.encode(pa.array(texts)).to_pylist()):
+            assert ids == library.encode(text, add_special_tokens=False).ids
