hourly_grid_fill_by_target: parse each reply once and fill grids without a join

Symptom: The hourly grids by target took far more CPU time than reading and parsing the replies needs.
Evidence: The plan read the reply log twice, once for each target's span and once for its hours, and filters on the local time had moved below the parse, so each body was parsed several times more. Over 240,000 replies 480,000 rows were read and the two parsing stages took 92 of 104 task seconds.
Fix: Each hour with a reading now fills the hours up to the target's next one, so the span and the join with the full grid are gone. Replies without a valid minute are left out after grouping, where the filter can't move below the parse. hourly_grid_fill shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1120 -> 377 s, shuffle 1.22 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 60 -> 22 s, peak JVM execution memory of a task 369 -> 75 MB; at 6 GB of input CPU 5865 -> 1515 s, shuffle 7.52 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 1.30 GB, longest task 132 -> 55 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 1214 -> 335 s, shuffle 1.20 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 50 -> 19 s, peak JVM execution memory of a task 369 -> 75 MB.

@@ -81,8 +81,10 @@ def target_readings(replies: DataFrame) -> DataFrame:
         parse_local_minute(F.try_variant_get("_v", "$.location.localtime", "string")).alias("localtime"),
         reply.typed_leaf(F.col("_v"), "current.temp_c", "double").alias("temperature_c"),
     )
-    first = F.min(F.struct("seq", "temperature_c")).alias("first")
-    readings = rows.where(F.col("localtime").isNotNull()).groupBy("target_id", "localtime").agg(first)
+    # Replies without a valid minute are left out by what their group lacks: a filter on the time itself would move
+    # below the parse and parse every body again.
+    first = F.min(F.when(F.col("localtime").isNotNull(), F.struct("seq", "temperature_c"))).alias("first")
+    readings = rows.groupBy("target_id", "localtime").agg(first).where(F.col("first").isNotNull())
     return readings.select("target_id", "localtime", "first.temperature_c")
 
 

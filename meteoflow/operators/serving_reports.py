@@ -152,21 +152,23 @@ def poll_gaps(serving: DataFrame, hours: float = 6.0) -> DataFrame:
 def hourly_grid_fill(readings: DataFrame, key: str = "location") -> DataFrame:
     """Every wall-clock hour between a key's first and last reading, last temperature carried forward.
 
-    Readings are first reduced to one row per (key, hour), so the carry-forward window per
-    key holds one row per hour of its time span, however often it is polled.
+    Readings are first reduced to one row per (key, hour). Each of these rows then fills the hours up to the
+    key's next one, so the readings are computed once and the windows hold only hours that have a reading.
+    Readings without a key span a grid, but fill none of its hours.
     """
-    t = F.col("temperature_c")
-    hourly = readings.groupBy(key, hour_of(F.col("localtime")).alias("hour")).agg(
-        F.max(F.when(t.isNotNull(), F.struct(F.col("localtime"), t))).alias("last"),
-    ).select(key, "hour", F.col("last.temperature_c").alias("hour_temp"), F.lit(True).alias("observed"))
-    span = hourly.groupBy(key).agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
-    grid = span.select(key, F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    filled = grid.join(hourly, [key, "hour"], "left")
-    w = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
-        key, "hour",
-        F.last("hour_temp", ignorenulls=True).over(w).alias("temperature_c"),
-        F.coalesce("observed", F.lit(False)).alias("observed"),
+    t, localtime = F.col("temperature_c"), F.col("localtime")
+    hourly = readings.groupBy(key, hour_of(localtime).alias("from")).agg(
+        F.max(F.when(t.isNotNull() & localtime.isNotNull(), F.struct(localtime, t))).alias("last"),
+    )
+    ordered = Window.partitionBy(key).orderBy("from")
+    upto = F.lead("from").over(ordered) - F.expr("INTERVAL 1 HOUR")
+    carried = F.last("last.temperature_c", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    stretches = hourly.select(key, "from", F.coalesce(upto, "from").alias("upto"), carried.alias("carried"))
+    # Readings without a local time have no hours, so their row ends here.
+    hours = F.explode(F.sequence("from", "upto", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    keyed = F.col(key).isNotNull()
+    return stretches.select(key, "from", "carried", hours).select(
+        key, "hour", F.when(keyed, F.col("carried")).alias("temperature_c"), (keyed & (F.col("hour") == F.col("from"))).alias("observed")
     )
 
 

@@ -69,6 +69,17 @@ def test_poll_gaps_and_rolling_mean_match_brute_force(spark):
         assert (mean is None and not temps) or math.isclose(mean, sum(temps) / len(temps), abs_tol=1e-9)
 
 
+def test_hourly_grids_of_odd_readings(spark):
+    at = lambda hour, minute=0: dt.datetime(2025, 3, 30, hour, minute)
+    rows = [("a", None, 9.0), ("a", at(1, 10), None), ("a", at(3), 7.0), ("a", at(3, 5), None), ("a", at(5), 8.0), ("b", None, 1.0),
+            (None, at(1), 5.0), (None, at(2, 59), 6.0)]
+    df = serving_frame(spark, [{"location": a, "localtime": t, "temperature_c": c} for a, t, c in rows * 2])
+    got = {(r.location, r.hour.hour, r.temperature_c, r.observed) for r in rep.hourly_grid_fill(df).collect()}
+    assert rep.hourly_grid_fill(df).count() == 7
+    assert got == {("a", 1, None, True), ("a", 2, None, False), ("a", 3, 7.0, True), ("a", 4, 7.0, False), ("a", 5, 8.0, True),
+                   (None, 1, None, False), (None, 2, None, False)}
+
+
 def haversine(a, b):
     p1, p2 = math.radians(a[0]), math.radians(b[0])
     h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from meteoflow.jobs.replies import hourly_grid_fill_by_target
 from meteoflow.operators import observations as obs
 from meteoflow.operators import raw_reports
 from meteoflow.operators import serving_reports as rep
@@ -64,6 +65,11 @@ def test_first_per_key_combines_before_the_shuffle(spark, data_dir):
     assert "partial_min" in text and "Window" not in text
 
 
+def test_grids_by_target_parse_each_reply_once(spark, data_dir):
+    text = plan_text(hourly_grid_fill_by_target(spark, f"{data_dir}/sf0.001"))
+    assert text.count("parseJson") == text.count("FileScan") == 1 and "Join" not in text
+
+
 def weather_stand_in(q):
     """A stand-in weather service made up for the test: one good reply per coordinate pair."""
     from tests.test_functions import good_body
