@@ -54,8 +54,8 @@ def fingerprint(df: DataFrame, column: str) -> str:
 def land_raw_responses(replies: DataFrame, raw_root: str, quarantine_root: str, run_id: str | None = None) -> DataFrame:
     """Append accepted replies to the raw zone by local date; quarantine the rest with a reason.
 
-    Replies already landed (same date and seq) are skipped, so a rerun adds no row twice.
-    Returns the rows appended by this call.
+    Replies already landed (same date and seq) are skipped, so a rerun adds no row twice. Replies that
+    have the `reason` of `classify_replies` already are not classified again. Returns the rows appended by this call.
     """
     spark = replies.sparkSession
     checkpoint_root(spark)

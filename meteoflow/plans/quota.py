@@ -65,5 +65,6 @@ def poll_within_quota(targets: DataFrame, recorded: DataFrame, raw_root: str, qu
     second = classify_replies(answered(failed, later).withColumn("attempt", F.lit(2))).drop("_v").checkpoint()
     last = first.where(F.col("reason").isNull()).unionByName(second)
     number = arrival_number(F.col("run_at"), F.col("target_number")).alias("seq")
-    land_raw_responses(last.select(number, "target_id", "q", F.col("sent_at").alias("requested_at"), "status", "body", "error"), raw_root, quarantine_root)
+    sent = F.col("sent_at").alias("requested_at")
+    land_raw_responses(last.select(number, "target_id", "q", sent, "status", "body", "error", "reason"), raw_root, quarantine_root)
     return first.select(columns).unionByName(second.select(columns))

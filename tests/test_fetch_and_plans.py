@@ -8,6 +8,7 @@ from meteoflow.jobs.replies import hourly_grid_fill_by_target
 from meteoflow.operators import observations as obs
 from meteoflow.operators import raw_reports
 from meteoflow.operators import serving_reports as rep
+from meteoflow.operators.replies import classify_replies
 from meteoflow.sources import fetch, tables
 
 
@@ -70,6 +71,15 @@ def test_grids_by_target_parse_each_reply_once(spark, data_dir):
     assert text.count("parseJson") == text.count("FileScan") == 1 and "Join" not in text
 
 
+def test_classified_replies_are_not_classified_again(spark, data_dir):
+    replies = tables.api_responses(spark, f"{data_dir}/sf0.001")
+    once = classify_replies(replies)
+    twice = classify_replies(once.drop("_v").checkpoint())
+    assert "schemaOfVariant" in plan_text(once) and "schemaOfVariant" not in plan_text(twice)
+    rows = lambda df: sorted(df.select("seq", "reason", F.col("_v").cast("string")).collect(), key=lambda r: r.seq)
+    assert twice.columns == [*[c for c in once.columns if c not in ("_v", "reason")], "reason", "_v"] and rows(twice) == rows(once)
+
+
 def weather_stand_in(q):
     """A stand-in weather service made up for the test: one good reply per coordinate pair."""
     from tests.test_functions import good_body
