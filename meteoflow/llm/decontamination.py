@@ -19,7 +19,8 @@ PUNCTUATION = ".,;:!?()[]{}\"'`*_<>|“”„«»¿¡…-"
 UNITS = "mm cm m km g kg t ml l s min h mph km/h % $ € £ usd eur hours minutes seconds days miles feet inches pounds dollars euros".split()
 # Rows of benchmark windows that are small enough to send to every executor.
 BROADCAST_ROWS = 1_000_000
-PAIR = ["doc_id", "item_id", "reading"]
+# A text and an item as it is read. Rows that repeat a doc_id with another text have another text_id.
+PAIR = ["doc_id", "text_id", "item_id", "reading"]
 
 
 def _words(text: Column) -> Column:
@@ -44,11 +45,27 @@ def _runs(codes: str, size: int) -> Column:
     return F.slice(hashes, 1, F.greatest(F.size(codes) - size + 1, F.lit(0)))
 
 
-def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """Replace `words` by a row for each of their windows: its place `at` and the hash `code` of its templates."""
-    codes = F.transform("words", lambda w: F.xxhash64(_template(w)))
-    texts = texts.withColumn("_codes", codes).drop("words")
-    return texts.select("*", F.posexplode(_runs("_codes", size)).alias("at", "code")).drop("_codes")
+def _with_runs(texts: DataFrame, size: int) -> DataFrame:
+    """Add `runs`, the hashes of the templates of every window of `words`."""
+    texts = texts.withColumn("_codes", F.transform("words", lambda w: F.xxhash64(_template(w))))
+    return texts.withColumn("runs", _runs("_codes", size)).drop("_codes")
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """Replace `runs` by a row for each of its hashes: its place `at` and the hash `code`."""
+    # The outer form, as Spark would filter the plain one by the length of `runs` and compute it twice for that.
+    return texts.select("*", F.posexplode_outer("runs").alias("at", "code")).drop("runs").where("code is not null")
+
+
+def _found(texts: DataFrame, content: str, codes: DataFrame, small: bool) -> DataFrame:
+    """Join texts (doc_id, text_id, `content`, runs) with `codes` by every hash in `runs`.
+
+    `content` is as long as the text, so it must not be shuffled with each hash, nor for texts where nothing is found.
+    """
+    if small:
+        # Without a shuffle the hashes of a text share its one row.
+        return _places(texts).join(F.broadcast(codes), "code")
+    return _places(texts.drop(content)).join(codes, "code").join(texts.drop("runs"), ["doc_id", "text_id"])
 
 
 def _word_for_word(documents: DataFrame, items: DataFrame, window: int) -> DataFrame | None:
@@ -58,19 +75,18 @@ def _word_for_word(documents: DataFrame, items: DataFrame, window: int) -> DataF
     """
     lower = lambda words: F.transform(words, F.lower)
     codes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    spaced = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
     items = items.select("item_id", lower("item_words").alias("item_words"), F.least(F.size("item_words"), F.lit(window)).alias("size"))
     counts = {row["size"]: row["count"] for row in items.groupBy("size").count().collect()}
     if not counts:
         return None
     first = F.coalesce(*[F.when(F.col("size") == size, F.get(_runs("codes", size), F.lit(0))) for size in counts])
-    items = items.withColumn("codes", codes("item_words")).select("item_id", "item_words", first.alias("code"))
-    if sum(counts.values()) <= BROADCAST_ROWS:
-        items = F.broadcast(items)
-    runs = documents.select("doc_id", codes(lower(_words(F.col("text")))).alias("codes"))
-    runs = runs.select("doc_id", F.explode(F.array_distinct(F.flatten(F.array(*[_runs("codes", size) for size in counts])))).alias("code"))
-    spaced = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    found = runs.join(items, "code").select("doc_id", "item_id", spaced("item_words").alias("item")).join(documents, "doc_id")
-    return found.where(F.contains(spaced(lower(_words(F.col("text")))), F.col("item"))).select("doc_id", "item_id")
+    items = items.withColumn("codes", codes("item_words")).select("item_id", spaced("item_words").alias("item"), first.alias("code"))
+    texts = documents.select("doc_id", "text_id", lower(_words(F.col("text"))).alias("words"))
+    texts = texts.select("doc_id", "text_id", spaced("words").alias("document"), codes("words").alias("codes"))
+    runs = F.array_distinct(F.flatten(F.array(*[_runs("codes", size) for size in counts]))).alias("runs")
+    found = _found(texts.select("doc_id", "text_id", "document", runs), "document", items, sum(counts.values()) <= BROADCAST_ROWS)
+    return found.where(F.contains("document", "item")).select("doc_id", "item_id")
 
 
 def _count_windows(hits: str) -> Column:
@@ -86,7 +102,7 @@ def _first_of_each(hits: Column) -> Column:
 
 
 def _copies(pairs: DataFrame, least: Column) -> DataFrame:
-    """Replace `hits` by `copies`: for each copy of the item in the document, a place for each window found.
+    """Replace `hits` by `copies`: for each copy of the item in the document, a place and its words for each window found.
 
     Windows of one copy have the same shift (place in the document less place in the item) until a word is
     added or left out. So each shift takes its own hits, and from shifts less than an item away those
@@ -98,7 +114,7 @@ def _copies(pairs: DataFrame, least: Column) -> DataFrame:
     own = F.floor(F.col("shift") / F.col("length"))
     near = hits.select("*", own.alias("own"), F.explode(F.array(F.lit(None), own - 1, own, own + 1)).alias("band"))
     near = near.groupBy(*PAIR, "total", "length", "band").agg(
-        F.collect_list(F.struct("hit.item_at", "hit.at", "shift")).alias("near"),
+        F.collect_list(F.struct("hit.item_at", "hit.at", "hit.passage", "shift")).alias("near"),
         F.collect_set(F.when(F.col("own") == F.col("band"), F.col("shift"))).alias("shifts"),
     )
     near = near.where(_count_windows("near") >= least).withColumn("shift", F.explode_outer("shifts")).where("shift is not null or band is null")
@@ -111,8 +127,9 @@ def _copies(pairs: DataFrame, least: Column) -> DataFrame:
 
     away = lambda h: F.coalesce(F.abs(h["shift"] - F.col("shift")), F.lit(0))
     kept = F.filter("near", lambda h: (away(h) == 0) | ((away(h) < F.col("length")) & in_order(h)))
-    nearest = _first_of_each(F.transform(kept, lambda h: F.struct(h["item_at"].alias("item_at"), away(h).alias("away"), h["at"].alias("at"))))
-    copies = near.select(*PAIR, "total", "length", F.transform(nearest, lambda h: F.struct(h["item_at"].alias("item_at"), h["at"].alias("at"))).alias("copy"))
+    fields = lambda h, *names: [h[name].alias(name) for name in names]
+    nearest = _first_of_each(F.transform(kept, lambda h: F.struct(*fields(h, "item_at"), away(h).alias("away"), *fields(h, "at", "passage"))))
+    copies = near.select(*PAIR, "total", "length", F.transform(nearest, lambda h: F.struct(*fields(h, "item_at", "at", "passage"))).alias("copy"))
     return copies.where(F.size("copy") >= least).groupBy(*PAIR, "total").agg(F.collect_set("copy").alias("copies"))
 
 
@@ -130,36 +147,30 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, window: in
     # Reading 0 has placeholders for names, reading 1 doesn't.
     read = items.select("item_id", F.posexplode(F.array("item_words", F.transform("item_words", F.lower))).alias("reading", "read"))
     plain = F.filter(F.slice("read", F.col("at") + 1, window), lambda w: ~F.startswith(_template(w), F.lit("<")))
-    windows = _windows(read.withColumn("words", F.col("read")), window).where(F.size(plain) * 2 >= window)
+    windows = _places(_with_runs(read.withColumn("words", F.col("read")), window)).where(F.size(plain) * 2 >= window)
     windows = windows.select("item_id", "reading", F.col("at").alias("item_at"), "code")
     totals = windows.groupBy("item_id", "reading").agg(F.count("*").alias("total"), (F.max("item_at") + 1).alias("length"))
-    if windows.count() <= BROADCAST_ROWS:
-        windows = F.broadcast(windows)
 
-    known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    places = _windows(known.select("doc_id", _words(F.col("text")).alias("words")), window)
-    hits = places.join(windows, "code").groupBy(*PAIR).agg(F.collect_set(F.struct("item_at", "at")).alias("hits")).join(totals, PAIR[1:])
+    known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text").where("doc_id is not null")
+    texts = _with_runs(known.select("doc_id", "text_id", _words(F.col("text")).alias("words")), window)
+    # The words of the windows found are all that is needed of the texts from here on.
+    passage = F.array_join(F.slice("words", F.col("at") + 1, window), " ").alias("passage")
+    hits = _found(texts, "words", windows, windows.count() <= BROADCAST_ROWS).select(*PAIR, F.struct("item_at", "at", passage).alias("hit"))
+    hits = hits.groupBy(*PAIR).agg(F.collect_set("hit").alias("hits")).join(totals, ["item_id", "reading"])
     least = F.col("total") * least_share
-    texts = _copies(hits.where(_count_windows("hits") >= least), least).join(known, "doc_id").join(items, "item_id")
-    offsets = F.sequence(F.lit(0), F.lit(window - 1))
-
-    def slots_of(words: Column, copy: Column) -> Column:
-        value = lambda p, k: F.struct(
-            F.get("item_words", p["item_at"] + k).alias("item"), F.lower(F.get(words, p["at"] + k)).alias("document")
-        )
-        pairs = F.array_distinct(F.flatten(F.transform(copy, lambda p: F.transform(offsets, lambda k: value(p, k)))))
+    copies = _copies(hits.where(_count_windows("hits") >= least), least).join(items, "item_id")
+
+    def slots_of(copy: Column) -> Column:
+        value = lambda p: lambda word, k: F.struct(F.get("item_words", p["item_at"] + k).alias("item"), F.lower(word).alias("document"))
+        pairs = F.array_distinct(F.flatten(F.transform(copy, lambda p: F.transform(F.split(p["passage"], " "), value(p)))))
         return F.filter(pairs, lambda s: F.startswith(_template(s["item"]), F.lit("<")))
 
-    # The array of one element binds the words, which are then split once and not for every slot.
-    judged = F.transform(
-        F.array(_words(F.col("text"))),
-        lambda words: F.transform("copies", lambda c: F.struct((F.size(c) / F.col("total")).alias("share"), slots_of(words, c).alias("slots"))),
-    )[0]
+    judged = F.transform("copies", lambda c: F.struct((F.size(c) / F.col("total")).alias("share"), slots_of(c).alias("slots")))
     exchanged = F.size(F.filter("copy.slots", lambda s: F.lower(s["item"]) != s["document"]))
     found = (
-        texts.select(*PAIR, F.explode(judged).alias("copy"))
+        copies.select(*PAIR, F.explode(judged).alias("copy"))
         .where(F.size("copy.slots") == F.size(F.array_distinct(F.transform("copy.slots", lambda s: s["item"]))))
-        .groupBy(*PAIR)
+        .groupBy("doc_id", "item_id", "reading")
         .agg(F.max(F.struct("copy.share", (-exchanged).alias("kept"))).alias("best"))
         .select("doc_id", "item_id", "best.share", (-F.col("best.kept")).alias("exchanged"), F.lit(False).alias("exact"))
     )

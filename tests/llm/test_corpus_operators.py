@@ -151,6 +151,25 @@ def test_benchmark_items_without_a_usable_window_are_found_word_for_word(spark):
     assert found == {(0, 0): (1, 0), (2, 1): (1, 0), (3, 1): (1, 0), (5, 2): (1, 0)}
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_benchmark_copies_are_found_without_shuffling_texts(spark, monkeypatch, small):
+    item = "On Monday Anna drives 120 km to visit Peter and then Anna walks 3 km along the old canal before dinner"
+    names = "Anna Peter Maria Paul Clara Hugo Emma Felix Laura Simon"
+    texts = [f"{prose(1, 30)} {item}", f"{item.replace('120', '75')} {prose(2, 9)}", f"{prose(3, 9)} {names}", prose(4, 50), "", None]
+    # Rows come twice, and two other texts share the id of the first.
+    rows = [*enumerate(texts), (0, prose(5, 20)), (0, item.replace("120", "9")), (None, item)] * 2
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, names), (3, None)], "item_id long, text string")
+    if not small:
+        monkeypatch.setattr(decontamination, "BROADCAST_ROWS", -1)
+    found = decontamination.find_benchmark_copies(documents, benchmark)
+    assert sorted((r.doc_id, r.item_id, r.share, r.exchanged) for r in found.collect()) == [(0, 1, 1, 0), (1, 1, 1, 1), (2, 2, 1, 0)]
+    if small:
+        plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+        shuffled = re.findall(r"\) (?:Broadcast)?Exchange\s*\n(?:Input|Output) \[\d+\]: \[(.*)\]", plan)
+        assert shuffled and not any(re.search(r"\b(text|words|document)#", columns) for columns in shuffled)
+
+
 @pytest.mark.parametrize("total", [0, 1, 2, 7, 1000])
 def test_shards_are_even_and_gapless(spark, total):
     rows = sharding.assign_shards(table(spark, [str(i) for i in range(total)]), shards=5).collect()
